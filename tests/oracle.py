@@ -20,8 +20,8 @@ def duck(tables: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+    if isinstance(v, float) and math.isnan(v):
+        return None
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None) if v.tzinfo is None else v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
@@ -29,8 +29,16 @@ def _norm(v):
     return v
 
 
+def _sortable(v):
+    if isinstance(v, float):
+        return round(v, 5)
+    if isinstance(v, tuple):
+        return tuple(_sortable(x) for x in v)
+    return v
+
+
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    return tuple((x is None, str(type(x)), _sortable(x) if x is not None else 0) for x in row)
 
 
 def rows_of_spark(df):
@@ -41,9 +49,19 @@ def rows_of_sql(con, sql):
     return sorted((tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()), key=_key)
 
 
-def assert_same(df, con, sql):
+def same_value(a, b, rel=1e-6, abs_tol=1e-9) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        return math.isclose(a, b, rel_tol=rel, abs_tol=abs_tol)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(same_value(x, y, rel, abs_tol) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same(df, con, sql, rel=1e-6):
     got = rows_of_spark(df)
     want = rows_of_sql(con, sql)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"
+        assert same_value(g, w, rel), f"{g} != {w}"
