@@ -111,3 +111,18 @@ def test_random_word_is_reproducible(spark, sf001):
     b = plans.random_word(spark, sf001).collect()
     assert len(a) == 1 and a == b
     assert plans.random_word(spark, sf001, model="absent").count() == 0
+
+
+def test_ppmi_vectors_match_brute_force(spark, sf001):
+    con = duck(sf001)
+    scores = con.execute(plans.cooccurrence_ppmi_SQL).fetchall()
+    spark_hash = {r["context"]: r["h"] for r in plans.cooccurrence_ppmi(spark, sf001).select(
+        "context", F.pmod(F.xxhash64("context", F.lit(42)), F.lit(100)).alias("h")).distinct().collect()}
+    want = {}
+    for word, context, _, value in scores:
+        if value > 0:
+            want.setdefault(word, np.zeros(100))[spark_hash[context]] += value
+    got = {r["word"]: np.array(r["vector"]) for r in plans.ppmi_vectors(spark, sf001).collect()}
+    assert set(got) == set(want)
+    for w, v in want.items():
+        assert np.allclose(got[w], v, rtol=1e-5, atol=1e-5)
