@@ -55,23 +55,27 @@ def page_filter_counts(captures: DataFrame) -> DataFrame:
 def derivative(captures: DataFrame, mode: int = 0, with_ids: bool = False) -> DataFrame:
     """Text derivative rows: crawl_date (14 digits), domain, url, content.
 
-    ``mode`` 0 keeps header text, 1 drops the header block; mode 2 (main text)
-    is :func:`webloom.operators.boilerplate.main_text_derivative`.
+    ``mode`` 0 keeps header text, 1 drops the header block, 2 also drops
+    boilerplate (:mod:`webloom.operators.boilerplate`). Text is extracted
+    before re-delivered copies are dropped, so the de-duplication shuffle
+    carries the extracted text rather than the raw HTML.
     """
     if mode not in (0, 1, 2):
         raise ValueError("text mode must be 0, 1 or 2")
-    pages = html_pages(captures)
+    candidates = captures.where(is_page())
     if mode == 2:
-        from webloom.operators.boilerplate import main_text_derivative
-        return main_text_derivative(pages, with_ids=with_ids)
-    ids = ["capture_id", "file_id"] if with_ids else []
-    return pages.select(
-        *ids,
+        from webloom.operators.boilerplate import main_text
+        candidates = main_text(candidates, out="_text")
+    else:
+        candidates = candidates.withColumn("_text", page_text("content", mode))
+    rows = candidates.select(
+        "capture_id", "file_id",
         to_14_digits(parse_record_date("crawl_date")).alias("crawl_date"),
         url_host("url").alias("domain"),
         "url",
-        page_text("content", mode).alias("content"),
-    )
+        F.col("_text").alias("content"),
+    ).dropDuplicates(["capture_id"])
+    return rows if with_ids else rows.drop("capture_id", "file_id")
 
 
 def page_times(captures: DataFrame) -> DataFrame:
@@ -84,7 +88,9 @@ def page_times(captures: DataFrame) -> DataFrame:
 
 def link_occurrences(captures: DataFrame) -> DataFrame:
     """One row per absolute '<a href>' link of a page: src_domain, dst_domain."""
-    pages = html_pages(captures).select(url_host("url").alias("src_domain"), "content")
-    links = pages.select("src_domain", F.explode(absolute_links("content")).alias("href"))
+    pages = (captures.where(is_page())
+             .select("capture_id", url_host("url").alias("src_domain"), absolute_links("content").alias("hrefs"))
+             .dropDuplicates(["capture_id"]))
+    links = pages.where(F.col("src_domain").isNotNull()).select("src_domain", F.explode("hrefs").alias("href"))
     return (links.select("src_domain", url_host("href").alias("dst_domain"))
             .where(F.col("src_domain").isNotNull() & F.col("dst_domain").isNotNull()))
