@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from webloom.operators.sizing import bounded
 from webloom.session import shared_dir
 
 
@@ -22,34 +23,44 @@ def link_graph(links: DataFrame) -> DataFrame:
     return links.groupBy("src_domain", "dst_domain").agg(F.count(F.lit(1)).alias("links"))
 
 
-def pagerank(graph: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_iter: int = 400,
+def pagerank(graph: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_iter: int = 1000,
              check_every: int = 10) -> DataFrame:
     """PageRank of every node of a weighted graph (src_domain, dst_domain, links).
 
     Self links are removed. Returns domain, rank with ranks summing to 1.
-    Iterates until the largest relative change of a step is below ``tol``.
+
+    A domain without incoming links always has the teleport value; the other
+    values come from one join with the edge weights and one grouped sum per
+    step. Iterates
+    until the largest relative change of a step is below ``tol``; the error
+    left after that is about tol * d / (1 - d) per value.
     """
     spark = graph.sparkSession
     shared_dir(spark)
     edges = graph.where(F.col("src_domain") != F.col("dst_domain"))
     nodes = (edges.select(F.col("src_domain").alias("domain"))
-             .union(edges.select(F.col("dst_domain").alias("domain"))).distinct())
+             .union(edges.select(F.col("dst_domain").alias("domain"))).distinct()).checkpoint()
     out = edges.groupBy("src_domain").agg(F.sum("links").alias("out_links"))
     weights = (edges.join(out, "src_domain")
                .select(F.col("src_domain").alias("domain"), "dst_domain",
                        (F.col("links") / F.col("out_links")).alias("w"))
                .checkpoint())
-    nodes = nodes.checkpoint()
-    n_nodes = nodes.count()
-    if n_nodes == 0:
+    if nodes.isEmpty():
         return nodes.select("domain", F.lit(0.0).alias("rank"))
     teleport = 1.0 - damping
+    # Domains nobody links to keep the teleport value at every step.
+    fixed = (nodes.join(edges.select(F.col("dst_domain").alias("domain")).distinct(), "domain", "left_anti")
+             .select("domain", F.lit(teleport).alias("x")).checkpoint())
+    # The edge weights are the same at every step: broadcast them when their
+    # size allows (the broadcast is then reused by the chained steps of a
+    # chunk) and stream the rank table; otherwise both sides shuffle.
+    edge_side = bounded(weights)
 
     def step(x: DataFrame) -> DataFrame:
-        contrib = (weights.join(x, "domain").groupBy("dst_domain")
-                   .agg(F.sum(F.col("w") * F.col("x")).alias("c")).withColumnRenamed("dst_domain", "domain"))
-        return (nodes.join(contrib, "domain", "left")
-                .select("domain", (F.lit(teleport) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("x")))
+        contrib = F.sum(F.col("w") * F.col("x"))
+        moved = (x.join(edge_side, "domain").groupBy(F.col("dst_domain").alias("domain"))
+                 .agg((F.lit(teleport) + F.lit(damping) * contrib).alias("x")))
+        return moved.unionByName(fixed)
 
     x = nodes.select("domain", F.lit(1.0).alias("x"))
     done = 0
@@ -60,7 +71,7 @@ def pagerank(graph: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_ite
         x = step(prev).checkpoint()
         done += check_every
         change = (x.join(prev.withColumnRenamed("x", "p"), "domain")
-                  .agg(F.max(F.abs(F.col("x") - F.col("p")) / F.col("x")).alias("d")).first()["d"])
+                  .agg(F.max(F.abs(F.col("x") - F.col("p")) / F.col("x"))).first()[0])
         if change is None or change < tol:
             break
     total = x.agg(F.sum("x")).first()[0]

@@ -52,21 +52,17 @@ def read_capture_stream(spark: SparkSession, source: str, files_per_trigger: int
     return reader.parquet(source)
 
 
-def _unique_pages(records: DataFrame) -> DataFrame:
-    return records.where(is_page()).dropDuplicates(["capture_id"])
-
-
 def start_derivative_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
                             mode: int = 1, available_now: bool = True) -> StreamingQuery:
     """Stream newly ingested records into a parquet derivative table."""
     ensure_utc(spark)
-    pages = _unique_pages(read_capture_stream(spark, source)).select(
+    pages = read_capture_stream(spark, source).where(is_page()).select(
         "capture_id",
         to_14_digits(parse_record_date("crawl_date")).alias("crawl_date"),
         url_host("url").alias("domain"),
         "url",
         page_text("content", mode).alias("content"),
-    )
+    ).dropDuplicates(["capture_id"])
     writer = pages.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start(output)
@@ -76,8 +72,10 @@ def start_frequency_stream(spark: SparkSession, source: str, output: str, checkp
                            available_now: bool = True) -> StreamingQuery:
     """Running page counts per (domain, last day of crawl month)."""
     ensure_utc(spark)
-    pages = (_unique_pages(read_capture_stream(spark, source))
-             .select(url_host("url").alias("domain"), parse_record_date("crawl_date").alias("crawl_time"))
+    pages = (read_capture_stream(spark, source).where(is_page())
+             .select("capture_id", url_host("url").alias("domain"),
+                     parse_record_date("crawl_date").alias("crawl_time"))
+             .dropDuplicates(["capture_id"])
              .where(F.col("domain").isNotNull() & F.col("crawl_time").isNotNull()))
     counts = pages.groupBy("domain", F.last_day("crawl_time").alias("bucket")).agg(F.count(F.lit(1)).alias("pages"))
 
