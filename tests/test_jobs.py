@@ -43,7 +43,7 @@ def test_resumable_derivative_survives_stops(spark, sf001, scratch):
     out = os.path.join(scratch, "resume")
     # Stop after every batch and restart until nothing is left.
     runs = 0
-    while resume.run_resumable_derivative(spark, files, caps, out, batches=4, max_batches=1):
+    while resume.run_resumable_derivative(spark, files, caps, out, batch_bytes=1 << 30, max_batches=1):
         runs += 1
     assert runs >= 2
     summary = resume.file_summary(spark, files, out)
@@ -52,10 +52,16 @@ def test_resumable_derivative_survives_stops(spark, sf001, scratch):
     assert data.count() == data.select("capture_id").distinct().count()
     # A batch redone after a crash between commit and record replaces its own output only.
     before = data.count()
-    resume.run_resumable_derivative(spark, files, caps, os.path.join(scratch, "resume"), batches=4)
+    resume.run_resumable_derivative(spark, files, caps, os.path.join(scratch, "resume"), batch_bytes=1 << 30)
     assert spark.read.parquet(os.path.join(out, "data")).count() == before
 
 
+def test_batches_keep_base_names_together():
+    files = [(1, "a", 5), (2, "b", 5), (3, "a", 5), (4, "c", 20), (5, "d", 1)]
+    plan = resume.plan_batches(files, batch_bytes=10)
+    assert plan == [[(1, "a"), (3, "a")], [(2, "b")], [(4, "c")], [(5, "d")]]
+
+
 def test_derivative_resume_job(spark, sf001):
     assert_same(resume.derivative_resume(spark, sf001), duck(sf001), resume.derivative_resume_SQL)
 

@@ -1,8 +1,8 @@
 """Derivative job over many archive files that can stop and restart.
 
 Files are grouped into batches (files sharing a base name stay together,
-batches follow file_id order so each batch's records form a narrow file_id
-range that parquet row-group statistics can skip to). Each batch is one Spark
+batches follow file_id order, and the batch's file ids are pushed to the
+scan, so parquet row-group statistics skip records of other files). Each batch is one Spark
 job that writes its pages partitioned by the file's base name with dynamic
 partition overwrite: output appears only when the job commits, and redoing a
 batch replaces exactly its own partitions. After the commit the batch's files
@@ -15,13 +15,12 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webloom import fs
 from webloom.operators.archive import archive_inventory, base_name
 from webloom.operators.pages import derivative
-from webloom.operators.sizing import bounded
 from webloom.session import ensure_utc, join_path, run_dir
 from webloom.sources.tables import read_table
 
@@ -35,41 +34,59 @@ def _progress(spark: SparkSession, output: str) -> DataFrame:
     return spark.createDataFrame([], PROGRESS_SCHEMA)
 
 
+# Archive bytes per batch: each batch is one job, and a restart redoes at most
+# one unfinished batch.
+BATCH_BYTES = 8 << 30
+
+
+def plan_batches(files: list[tuple[int, str, int]], batch_bytes: int = BATCH_BYTES) -> list[list[tuple[int, str]]]:
+    """Cut (file_id, base_name, size_bytes) triples into batches of about
+    ``batch_bytes`` archive bytes: files sharing a base name stay together and
+    batches follow file_id order."""
+    by_name: dict[str, list[tuple[int, str, int]]] = {}
+    for file_id, name, size in files:
+        by_name.setdefault(name, []).append((file_id, name, size or 0))
+    groups = sorted(by_name.values(), key=lambda g: (min(f for f, _, _ in g), g[0][1]))
+    plan, current, volume = [], [], 0
+    for group in groups:
+        group_bytes = sum(size for _, _, size in group)
+        if current and volume + group_bytes > batch_bytes:
+            plan.append(current)
+            current, volume = [], 0
+        current.extend((f, n) for f, n, _ in group)
+        volume += group_bytes
+    if current:
+        plan.append(current)
+    return plan
+
+
 def run_resumable_derivative(spark: SparkSession, archive_files: DataFrame, captures: DataFrame, output: str,
-                             mode: int = 1, batches: int = 8, max_batches: int | None = None) -> int:
+                             mode: int = 1, batch_bytes: int = BATCH_BYTES, max_batches: int | None = None) -> int:
     """Write the derivative of every archive file under ``output/data``
     (partition ``base_name=<file base name>``), skipping completed files.
 
-    ``max_batches`` stops after that many batches (a planned stop); returns
-    the number of batches run.
+    The pending-file list is metadata (one row per archive file) and is
+    planned into batches on the driver. ``max_batches`` stops after that many
+    batches (a planned stop); returns the number of batches run.
     """
     ensure_utc(spark)
-    files = archive_inventory(archive_files).select("file_id", base_name("path").alias("base_name"))
+    files = archive_inventory(archive_files).select("file_id", base_name("path").alias("base_name"), "size_bytes")
     pending = files.join(_progress(spark, output).select("file_id"), "file_id", "left_anti")
-    groups = pending.groupBy("base_name").agg(F.min("file_id").alias("first_id"))
-    n_groups = groups.count()
-    if n_groups == 0:
-        return 0
-    per_batch = -(-n_groups // batches)
-    order = F.row_number().over(Window.orderBy("first_id", "base_name")) - 1
-    plan = (pending.join(groups.select("base_name", (F.floor(order / per_batch)).alias("batch")), "base_name")
-            .checkpoint())
-    batch_ids = [r["batch"] for r in plan.select("batch").distinct().orderBy("batch").collect()]
+    plan = plan_batches([(r["file_id"], r["base_name"], r["size_bytes"]) for r in pending.collect()], batch_bytes)
     done = 0
-    for batch in batch_ids:
+    for members in plan:
         if max_batches is not None and done >= max_batches:
             break
-        members = plan.where(F.col("batch") == batch).select("file_id", "base_name")
-        lo, hi = members.agg(F.min("file_id"), F.max("file_id")).first()
-        rows = (captures.where(F.col("file_id").between(lo, hi))
-                .join(bounded(members), "file_id"))
-        pages = derivative(rows, mode=mode, with_ids=True).join(bounded(members), "file_id")
-        (pages.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("base_name")
-         .parquet(join_path(output, "data")))
-        written = (spark.read.parquet(join_path(output, "data"))
-                   .join(bounded(members.select("base_name").distinct()), "base_name")
+        ids = [f for f, _ in members]
+        names = sorted({n for _, n in members})
+        # A batch's member list is bounded by the batch size: broadcast it.
+        member_df = F.broadcast(spark.createDataFrame(members, "file_id bigint, base_name string"))
+        pages = derivative(captures.where(F.col("file_id").isin(ids)), mode=mode, with_ids=True)
+        (pages.join(member_df, "file_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("base_name").parquet(join_path(output, "data")))
+        written = (spark.read.parquet(join_path(output, "data")).where(F.col("base_name").isin(names))
                    .groupBy("file_id").agg(F.countDistinct("capture_id").alias("pages")))
-        record = (members.join(written, "file_id", "left")
+        record = (member_df.join(written, "file_id", "left")
                   .select("file_id", "base_name", F.coalesce("pages", F.lit(0)).cast("long").alias("pages"),
                           F.lit(datetime.now(timezone.utc)).cast("timestamp").alias("completed_at")))
         record.write.mode("append").parquet(join_path(output, "_progress"))
