@@ -7,7 +7,8 @@ never count.
 Crawl frequency is one grouped pass: rows are pre-aggregated per (domain,
 period) with map-side partial aggregation, so a domain holding a large share
 of the rows costs one partial count per task, not a hot shuffle partition.
-The aggregate is checkpointed (it is read by three branches), the top-n
+On a large input the aggregate is checkpointed (it is read by three
+branches, and re-reading it is cheaper than re-scanning the input); the top-n
 domains (n rows, a bounded broadcast) select from it, and each domain's
 buckets are zero-filled between its own first and last bucket by a generated
 spine.
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from webloom.functions.dates import parse_frequency, period_index, period_label
-from webloom.session import shared_dir
+from webloom.operators.sizing import materialize_if_large
 
 
 def _bound(value) -> Column:
@@ -96,8 +97,7 @@ def crawl_frequency(df: DataFrame, n: int = 10, freq: str = "1M", start=None, en
     # input is scanned once instead of once per branch.
     per_period = (kept.groupBy("domain", period_index(F.col("crawl_date"), unit).alias("idx"))
                   .agg(F.count(F.lit(1)).alias("_rows"), *[F.count(src).alias(out) for out, src in counts.items()]))
-    shared_dir(df.sparkSession)
-    per_period = per_period.checkpoint()
+    per_period = materialize_if_large(per_period, kept)
     totals = per_period.groupBy("domain").agg(F.sum("_rows").alias("_total"))
     top = totals.orderBy(F.desc("_total"), F.asc("domain")).limit(n).select("domain")
     chosen = per_period.join(F.broadcast(top), "domain").drop("_rows")

@@ -23,6 +23,10 @@ def link_graph(links: DataFrame) -> DataFrame:
     return links.groupBy("src_domain", "dst_domain").agg(F.count(F.lit(1)).alias("links"))
 
 
+# Edges per partition of the iterated tables.
+EDGES_PER_PARTITION = 2_000_000
+
+
 def pagerank(graph: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_iter: int = 1000,
              check_every: int = 10) -> DataFrame:
     """PageRank of every node of a weighted graph (src_domain, dst_domain, links).
@@ -38,13 +42,17 @@ def pagerank(graph: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_ite
     spark = graph.sparkSession
     shared_dir(spark)
     edges = graph.where(F.col("src_domain") != F.col("dst_domain"))
+    edges = edges.checkpoint()
+    # Iteration cost is per task: size the partitions from the edge count.
+    parts = max(1, -(-edges.count() // EDGES_PER_PARTITION))
     nodes = (edges.select(F.col("src_domain").alias("domain"))
-             .union(edges.select(F.col("dst_domain").alias("domain"))).distinct()).checkpoint()
+             .union(edges.select(F.col("dst_domain").alias("domain"))).distinct()
+             .repartition(parts, "domain").checkpoint())
     out = edges.groupBy("src_domain").agg(F.sum("links").alias("out_links"))
     weights = (edges.join(out, "src_domain")
                .select(F.col("src_domain").alias("domain"), "dst_domain",
                        (F.col("links") / F.col("out_links")).alias("w"))
-               .checkpoint())
+               .repartition(parts, "domain").checkpoint())
     if nodes.isEmpty():
         return nodes.select("domain", F.lit(0.0).alias("rank"))
     teleport = 1.0 - damping
@@ -59,7 +67,8 @@ def pagerank(graph: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_ite
     def step(x: DataFrame) -> DataFrame:
         contrib = F.sum(F.col("w") * F.col("x"))
         moved = (x.join(edge_side, "domain").groupBy(F.col("dst_domain").alias("domain"))
-                 .agg((F.lit(teleport) + F.lit(damping) * contrib).alias("x")))
+                 .agg((F.lit(teleport) + F.lit(damping) * contrib).alias("x"))
+                 .coalesce(parts))
         return moved.unionByName(fixed)
 
     x = nodes.select("domain", F.lit(1.0).alias("x"))

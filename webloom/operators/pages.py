@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from webloom.functions.dates import parse_crawl_date, parse_record_date, to_14_digits
 from webloom.functions.html import absolute_links, html_language, page_text
 from webloom.functions.urls import url_host
+from webloom.operators.sizing import spread
 
 HTML_TYPES = ("text/html", "application/xhtml+xml")
 
@@ -62,7 +63,7 @@ def derivative(captures: DataFrame, mode: int = 0, with_ids: bool = False) -> Da
     """
     if mode not in (0, 1, 2):
         raise ValueError("text mode must be 0, 1 or 2")
-    candidates = captures.where(is_page())
+    candidates = spread(captures.where(is_page()))
     if mode == 2:
         from webloom.operators.boilerplate import main_text
         candidates = main_text(candidates, out="_text")
@@ -88,7 +89,7 @@ def page_times(captures: DataFrame) -> DataFrame:
 
 def link_occurrences(captures: DataFrame) -> DataFrame:
     """One row per absolute '<a href>' link of a page: src_domain, dst_domain."""
-    pages = (captures.where(is_page())
+    pages = (spread(captures.where(is_page()))
              .select("capture_id", url_host("url").alias("src_domain"), absolute_links("content").alias("hrefs"))
              .dropDuplicates(["capture_id"]))
     links = pages.where(F.col("src_domain").isNotNull()).select("src_domain", F.explode("hrefs").alias("href"))

@@ -19,3 +19,32 @@ def bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``."""
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Spread a frame over at least the session's parallelism.
+
+    A table stored as a few large-row files scans as a few tasks, and every
+    per-row text step after it would run on those few cores. When the scan
+    has fewer partitions than the cluster's parallelism the rows are
+    redistributed round-robin (only the columns a query keeps travel); a
+    large input, already split into many tasks, is returned unchanged.
+    """
+    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def materialize_if_large(result: DataFrame, source: DataFrame, factor: int = 2) -> DataFrame:
+    """Checkpoint ``result`` (in the shared checkpoint folder) when ``source``
+    scans as more than ``factor`` times the session's parallelism, so that a
+    result used by several branches does not re-scan a large input once per
+    branch. A small input is cheaper to re-scan than to write out."""
+    from webloom.session import shared_dir
+
+    spark = result.sparkSession
+    if source.rdd.getNumPartitions() > factor * spark.sparkContext.defaultParallelism:
+        shared_dir(spark)
+        return result.checkpoint()
+    return result

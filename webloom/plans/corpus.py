@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 
 from webloom.functions import text as tf
 from webloom.operators import text as ops
-from webloom.operators.sizing import bounded
-from webloom.session import join_path, run_dir
+from webloom.operators.sizing import bounded, spread
+from webloom.session import join_path, run_dir, shared_dir
 from webloom.sinks.lists import write_sorted_lines, write_token_file
 from webloom.sources.tables import read_table
 
 
 def _speeches(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "speeches")
+    return spread(read_table(spark, tables, "speeches"))
 
 
 # --- DuckDB fragments for the reference SQL ----------------------------------
@@ -169,17 +169,19 @@ def capitalised_spans(spark: SparkSession, tables: str) -> DataFrame:
 
 def missing_entities(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Entities found in the corpus that are not single tokens, with their
-    place in ascending order; also written as a sorted text file, one per line."""
+    place in ascending order; also written as a sorted text file, one per line.
+
+    The found entities are bounded by the gazetteer; they are materialised
+    once (checkpoint) and then broadcast against the corpus tokens."""
+    shared_dir(spark)
     matches, _ = _entity_matches(spark, tables)
-    found = matches.select("entity").distinct()
+    found = matches.select("entity").distinct().checkpoint()
     tokens = corpus_tokens(spark, tables).withColumnRenamed("token", "entity")
     hits = tokens.join(bounded(found), "entity", "left_semi")
     missing = found.join(hits, "entity", "left_anti")
-    ranked = missing.select("entity", F.row_number().over(Window.orderBy("entity")).alias("position"))
-    target = output or join_path(run_dir(spark, "missing-entities"), "entities.txt")
-    write_sorted_lines(ranked, "entity", target)
-    return spark.read.text(target).withColumnRenamed("value", "entity") \
-        .join(ranked, "entity").select("entity", "position")
+    ranked = missing.select("entity", F.row_number().over(Window.orderBy("entity")).alias("position")).checkpoint()
+    write_sorted_lines(ranked, "entity", output or join_path(run_dir(spark, "missing-entities"), "entities.txt"))
+    return ranked
 
 
 missing_entities_SQL = f"""

@@ -34,9 +34,10 @@ def _progress(spark: SparkSession, output: str) -> DataFrame:
     return spark.createDataFrame([], PROGRESS_SCHEMA)
 
 
-# Archive bytes per batch: each batch is one job, and a restart redoes at most
-# one unfinished batch.
-BATCH_BYTES = 8 << 30
+# Archive bytes per batch. Each batch is one Spark job, so a batch should be
+# large enough to keep a whole cluster busy (1000 executors reading 128 MB
+# splits take about this much per wave); a restart redoes at most one batch.
+BATCH_BYTES = 256 << 30
 
 
 def plan_batches(files: list[tuple[int, str, int]], batch_bytes: int = BATCH_BYTES) -> list[list[tuple[int, str]]]:

@@ -23,14 +23,26 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from webloom.functions.text import plain_tokens
-from webloom.operators.sizing import bounded
+from webloom.operators.sizing import bounded, spread
 from webloom.operators.text import TOPIC_POS, clean_terms, drop_terms
 from webloom.plans.sqlparts import PLAIN_TOKENS_SQL, STOP_SQL
 from webloom.session import join_path, run_dir
 from webloom.sources.tables import read_table
 
 DOC_KEYS = ("url", "crawl_date")
-MAX_LDA_ITER = 200
+# Online LDA schedule: the corpus is passed over PASSES times in mini-batches
+# of at least CHUNK documents; mini-batches grow with the corpus so that the
+# number of steps (one Spark job each) never exceeds MAX_LDA_ITER.
+PASSES = 10
+CHUNK = 100
+MAX_LDA_ITER = 50
+DOCS_PER_PARTITION = 50_000
+
+
+def online_schedule(n_docs: int) -> tuple[float, int]:
+    """(subsamplingRate, maxIter) for ``n_docs`` documents."""
+    rate = min(1.0, max(CHUNK / max(n_docs, 1), PASSES / MAX_LDA_ITER))
+    return rate, max(1, min(MAX_LDA_ITER, math.ceil(PASSES / rate)))
 
 
 def english_rows(page_text: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -39,7 +51,7 @@ def english_rows(page_text: DataFrame, dedupe: bool = True) -> DataFrame:
 
 
 def _row_tokens(spark: SparkSession, tables: str, dedupe: bool = True) -> DataFrame:
-    rows = english_rows(read_table(spark, tables, "page_text"), dedupe)
+    rows = spread(english_rows(read_table(spark, tables, "page_text"), dedupe))
     rows = rows.select("url", "crawl_date", F.sha2(F.to_json(F.struct(*rows.columns)), 256).alias("row_key"),
                        plain_tokens(F.col("content")).alias("tokens"))
     return drop_terms(rows, "tokens", clean_terms(read_table(spark, tables, "stop_terms")), keys=("row_key",))
@@ -90,7 +102,7 @@ def topic_bag_of_words(spark: SparkSession, tables: str) -> DataFrame:
 def word_frequencies(spark: SparkSession, tables: str, n: int = 100) -> DataFrame:
     """The n most frequent non-stop tokens of the English rows (repeats count)."""
     page_text = read_table(spark, tables, "page_text")
-    rows = english_rows(page_text, dedupe=False).select(plain_tokens(F.col("content")).alias("tokens"))
+    rows = spread(english_rows(page_text, dedupe=False)).select(plain_tokens(F.col("content")).alias("tokens"))
     tokens = rows.select(F.explode("tokens").alias("token"))
     stops = bounded(clean_terms(read_table(spark, tables, "stop_terms")).withColumnRenamed("term", "token"))
     counts = tokens.join(stops, "token", "left_anti").groupBy("token").agg(F.count(F.lit(1)).alias("occurrences"))
@@ -124,9 +136,12 @@ def fit_topics(spark: SparkSession, tables: str, k: int = 5, seed: int = 100, sa
     vectorizer = CountVectorizerModel.from_vocabulary(words or ["_"], inputCol="tokens", outputCol="features")
     featured = vectorizer.transform(docs).checkpoint()
     n_docs = featured.count()
+    # Each online-LDA step is one pass over a mini-batch: keep the partition
+    # count in line with the corpus so small corpora do not pay for idle tasks.
+    featured = featured.coalesce(max(1, -(-n_docs // DOCS_PER_PARTITION))).checkpoint()
+    rate, steps = online_schedule(n_docs)
     lda = LDA(k=k, seed=seed, optimizer="online", optimizeDocConcentration=True,
-              subsamplingRate=min(1.0, 100.0 / max(n_docs, 1)),
-              maxIter=min(MAX_LDA_ITER, 10 * max(1, math.ceil(n_docs / 100))))
+              subsamplingRate=rate, maxIter=steps)
     model = lda.fit(featured)
     if save_to:
         featured.select("url", "crawl_date", "tokens").write.parquet(join_path(save_to, "texts"))
