@@ -24,7 +24,7 @@ def _speeches(spark: SparkSession, tables: str) -> DataFrame:
     return spread(read_table(spark, tables, "speeches"))
 
 
-# --- DuckDB fragments for the reference SQL ----------------------------------
+# --- DuckDB fragments for the check SQL ----------------------------------
 
 def _norm_sql(c: str) -> str:
     c = f"regexp_replace({c}, '(^|[\\r\\n\\x0B])[\\x{{2022}}\\x{{2023}}\\x{{2043}}\\x{{25CF}}\\x{{25E6}}\\x{{25AA}}" \

@@ -222,7 +222,7 @@ def topic_distance(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
             .select("topic_a", "topic_b", F.greatest(F.col("distance"), F.lit(0.0)).alias("distance")))
 
 
-# --- reference SQL --------------------------------------------------------------
+# --- check SQL --------------------------------------------------------------
 
 _EN_ROWS = "(SELECT DISTINCT * FROM page_text WHERE content IS NOT NULL AND language = 'en')"
 _ROW_TOKS = f"(SELECT *, row_number() OVER () AS rk, {PLAIN_TOKENS_SQL.format(c='content')} AS toks FROM {_EN_ROWS})"
