@@ -126,3 +126,12 @@ def test_ppmi_vectors_match_brute_force(spark, sf001):
     assert set(got) == set(want)
     for w, v in want.items():
         assert np.allclose(got[w], v, rtol=1e-5, atol=1e-5)
+
+
+def test_similar_skips_zero_vectors_and_absent_words(spark):
+    # Vectors made up for the test.
+    df = spark.createDataFrame([("m1", "the", [1.0, 0.0]), ("m1", "a", [1.0, 1.0]), ("m1", "z", [0.0, 0.0]),
+                                ("m1", "b", [0.0, 1.0]), ("m2", "the", [0.0, 0.0]), ("m2", "a", [1.0, 1.0]),
+                                ("m3", "a", [1.0, 0.0])], "model string, word string, vector array<float>")
+    got = [(r["model"], r["rank"], r["word"]) for r in plans.similar(df, "the", 5).orderBy("model", "rank").collect()]
+    assert got == [("m1", 1, "a"), ("m1", 2, "b")]

@@ -46,6 +46,13 @@ def webpages(captures: DataFrame) -> DataFrame:
     )
 
 
+def unparsed_page_dates(captures: DataFrame) -> DataFrame:
+    """Pages whose crawl_date text does not parse: capture_id, file_id,
+    crawl_date as stored, reason 'bad_date' (for the quarantine table)."""
+    return (html_pages(captures).where(parse_crawl_date("crawl_date").isNull())
+            .select("capture_id", "file_id", "crawl_date", F.lit("bad_date").alias("reason")))
+
+
 def page_filter_counts(captures: DataFrame) -> DataFrame:
     """How many records the page filter keeps and drops, by record type."""
     return (captures.groupBy("record_type")
