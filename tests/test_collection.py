@@ -18,3 +18,13 @@ def test_job_matches_duckdb_sql(spark, name, which, request):
     tables = request.getfixturevalue(which)
     df = getattr(plans, name)(spark, tables)
     assert_same(df, duck(tables), getattr(plans, f"{name}_SQL"))
+
+
+def test_range_end_is_an_instant_unless_whole_day_asked(spark):
+    from webloom.operators.collection import date_range_filter
+    # Crawl times made up for the test.
+    df = spark.createDataFrame([("2019-12-31 00:00:00",), ("2019-12-31 12:00:00",), ("2020-01-01 00:00:00",),
+                                (None,)], "t string").selectExpr("CAST(t AS timestamp) AS crawl_date")
+    assert date_range_filter(df, None, "2019-12-31").count() == 1
+    assert date_range_filter(df, None, "2019-12-31", end_of_day=True).count() == 2
+    assert date_range_filter(df, "2019-12-31 06:00:00", None).count() == 2

@@ -31,14 +31,19 @@ def _bound(value) -> Column:
     return F.lit(str(value)).cast("timestamp")
 
 
-def date_range_filter(df: DataFrame, start=None, end=None, column: str = "crawl_date") -> DataFrame:
+def date_range_filter(df: DataFrame, start=None, end=None, column: str = "crawl_date",
+                      end_of_day: bool = False) -> DataFrame:
     """Rows with start <= column <= end (inclusive instants). A missing bound
-    is open on that side; NULL dates never qualify."""
+    is open on that side; NULL dates never qualify. An end given as a day
+    means its midnight; ``end_of_day=True`` keeps the whole end day instead."""
     cond = F.col(column).isNotNull()
     if start is not None:
         cond = cond & (F.col(column) >= _bound(start))
     if end is not None:
-        cond = cond & (F.col(column) <= _bound(end))
+        if end_of_day:
+            cond = cond & (F.col(column) < F.date_add(F.to_date(_bound(end)), 1).cast("timestamp"))
+        else:
+            cond = cond & (F.col(column) <= _bound(end))
     return df.where(cond)
 
 
