@@ -135,3 +135,15 @@ def test_similar_skips_zero_vectors_and_absent_words(spark):
                                 ("m3", "a", [1.0, 0.0])], "model string, word string, vector array<float>")
     got = [(r["model"], r["rank"], r["word"]) for r in plans.similar(df, "the", 5).orderBy("model", "rank").collect()]
     assert got == [("m1", 1, "a"), ("m1", 2, "b")]
+
+
+def test_number_within_matches_sorted_positions(spark):
+    from webloom.operators.numbering import number_within
+    # Keys and words made up for the test; one key holds most rows.
+    rows = [("big", f"w{i:05d}") for i in range(3000)] + [("small", f"v{i}") for i in range(7)]
+    df = spark.createDataFrame(rows, "model string, word string").repartition(5)
+    got = {(r["model"], r["word"]): r["line_no"] for r in number_within(df, "model", "word", "n")
+           .withColumnRenamed("n", "line_no").collect()}
+    for model in ("big", "small"):
+        words = sorted(w for m, w in rows if m == model)
+        assert [got[(model, w)] for w in words] == list(range(1, len(words) + 1))
