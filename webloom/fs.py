@@ -19,20 +19,3 @@ def _fs_and_path(spark: SparkSession, path: str):
 def exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_and_path(spark, path)
     return bool(fs.exists(hpath))
-
-
-def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create (or replace) a small marker file."""
-    fs, hpath = _fs_and_path(spark, path)
-    out = fs.create(hpath, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this library created in the same run."""
-    fs, hpath = _fs_and_path(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
