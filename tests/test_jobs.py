@@ -99,3 +99,12 @@ def test_stream_restart_counts_each_record_once(spark, sf001, scratch):
     for _ in _arrivals(spark, sf001, src):
         got = streams.run_frequency_stream(spark, src, out)
     assert_same(got, duck(sf001), STREAM_COUNTS_SQL)
+
+
+def test_stream_with_dedupe_horizon_counts_each_record_once(spark, sf001, scratch):
+    src, out = os.path.join(scratch, "incoming"), os.path.join(scratch, "out")
+    for _ in _arrivals(spark, sf001, src):
+        query = streams.start_frequency_stream(spark, src, os.path.join(out, "updates"), os.path.join(out, "ckpt"),
+                                               dedupe_horizon="30 days")
+        query.awaitTermination()
+    assert_same(streams.current_counts(spark, os.path.join(out, "updates")), duck(sf001), STREAM_COUNTS_SQL)

@@ -14,8 +14,9 @@ last committed micro-batch ended.
   (overwritten if the batch is replayed after a failure), and the current
   table is the latest version of every key.
 
-At scale the de-duplication state grows with the number of distinct records;
-configure the RocksDB state store provider for it (see ``use_rocksdb``).
+At scale the exact de-duplication state grows with the number of distinct
+records; it lives in the RocksDB state store (see ``use_rocksdb``), or can be
+bounded with a watermark horizon (see ``drop_redelivered``).
 """
 
 from __future__ import annotations
@@ -52,30 +53,47 @@ def read_capture_stream(spark: SparkSession, source: str, files_per_trigger: int
     return reader.parquet(source)
 
 
+def drop_redelivered(records: DataFrame, horizon: str | None = None) -> DataFrame:
+    """Drop re-delivered copies of records (same capture_id).
+
+    Without ``horizon`` every capture_id ever seen is kept in state: exact,
+    with state growing with the number of records. With a horizon such as
+    '7 days', a watermark on ingested_at bounds the state; a copy carries its
+    original's ingested_at, so a copy arriving after the horizon has passed
+    is dropped as late. This relies on records arriving in ingested_at order
+    (up to the horizon): a first delivery later than that would be dropped too.
+    """
+    if horizon is None:
+        return records.dropDuplicates(["capture_id"])
+    return records.withWatermark("ingested_at", horizon).dropDuplicatesWithinWatermark(["capture_id"])
+
+
 def start_derivative_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
-                            mode: int = 1, available_now: bool = True) -> StreamingQuery:
+                            mode: int = 1, available_now: bool = True,
+                            dedupe_horizon: str | None = None) -> StreamingQuery:
     """Stream newly ingested records into a parquet derivative table."""
     ensure_utc(spark)
-    pages = read_capture_stream(spark, source).where(is_page()).select(
-        "capture_id",
+    pages = drop_redelivered(read_capture_stream(spark, source).where(is_page()).select(
+        "capture_id", "ingested_at",
         to_14_digits(parse_record_date("crawl_date")).alias("crawl_date"),
         url_host("url").alias("domain"),
         "url",
         page_text("content", mode).alias("content"),
-    ).dropDuplicates(["capture_id"])
+    ), dedupe_horizon).drop("ingested_at")
     writer = pages.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start(output)
 
 
 def start_frequency_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
-                           available_now: bool = True) -> StreamingQuery:
-    """Running page counts per (domain, last day of crawl month)."""
+                           available_now: bool = True, dedupe_horizon: str | None = None) -> StreamingQuery:
+    """Running page counts per (domain, last day of crawl month). Counts are
+    kept per key without a watermark on crawl time, so records crawled years
+    before they arrive still count; the state is one row per (domain, month)."""
     ensure_utc(spark)
-    pages = (read_capture_stream(spark, source).where(is_page())
-             .select("capture_id", url_host("url").alias("domain"),
-                     parse_record_date("crawl_date").alias("crawl_time"))
-             .dropDuplicates(["capture_id"])
+    pages = (drop_redelivered(read_capture_stream(spark, source).where(is_page())
+                              .select("capture_id", "ingested_at", url_host("url").alias("domain"),
+                                      parse_record_date("crawl_date").alias("crawl_time")), dedupe_horizon)
              .where(F.col("domain").isNotNull() & F.col("crawl_time").isNotNull()))
     counts = pages.groupBy("domain", F.last_day("crawl_time").alias("bucket")).agg(F.count(F.lit(1)).alias("pages"))
 
