@@ -11,4 +11,13 @@ prune, push down and plan it. Sub-packages:
 - ``streaming``: Structured Streaming versions of the derivative and counts.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Python code that runs inside tasks (the Unicode UDF, the W/ARC reader) is
+# shipped with the task by value, so executors need not have this package
+# installed or on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
