@@ -39,3 +39,14 @@ def test_add_header_rejects_wrong_field_counts(spark, scratch):
     back = read_derivative(spark, out)
     got = sorted(back.collect(), key=lambda r: r["url"])
     assert got[0]["content"] == 'x, "y"\nz' and got[1]["crawl_date"] is None and len(got) == 2
+
+
+def test_csv_derivative_of_page_text_loads_like_parquet(spark, sf001, scratch):
+    from tests.oracle import rows_of_spark
+    from webloom.sources.tables import read_table
+    page_text = read_table(spark, sf001, "page_text")
+    out = os.path.join(scratch, "page_text_csv")
+    write_derivative(page_text, out)
+    from_csv = analysis_table(read_derivative(spark, out))
+    from_parquet = analysis_table(page_text).na.replace("", None)
+    assert rows_of_spark(from_csv) == rows_of_spark(from_parquet)
