@@ -1,6 +1,7 @@
 import re
 
 import duckdb
+import pytest
 
 from webloom.plans import corpus as plans
 
@@ -24,13 +25,15 @@ def _merge(tokens, entries):
     return out
 
 
-def test_phrase_tokens_match_brute_force(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_phrase_tokens_match_brute_force(spark, which, request):
+    tables = request.getfixturevalue(which)
     con = duckdb.connect()
-    docs = con.execute(f"SELECT doc_id, text FROM '{sf001}/speeches.parquet' WHERE text IS NOT NULL").fetchall()
-    lines = [r[0] for r in con.execute(f"SELECT line FROM '{sf001}/entity_list.parquet'").fetchall()]
+    docs = con.execute(f"SELECT doc_id, text FROM '{tables}/speeches.parquet' WHERE text IS NOT NULL").fetchall()
+    lines = [r[0] for r in con.execute(f"SELECT line FROM '{tables}/entity_list.parquet'").fetchall()]
     entries = {tuple(re.findall(r"(?:[^\W\d]|_)+", ln.strip(" \t"))) for ln in lines if ln.strip(" \t")}
     want = {d: _merge(_tokens(t), entries) for d, t in docs}
-    got = {r["doc_id"]: list(r["tokens"]) for r in plans.phrase_tokens(spark, sf001).collect()}
+    got = {r["doc_id"]: list(r["tokens"]) for r in plans.phrase_tokens(spark, tables).collect()}
     assert got == want
     assert any(" " in t for toks in got.values() for t in toks)
     for d, t in docs:
@@ -47,13 +50,15 @@ def test_merge_prefers_longest_then_leftmost(spark):
     assert got == {1: ["a b", "c d", "b c"], 2: [], 3: ["b c d"]}
 
 
-def test_capitalised_spans_match_python_regex(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_capitalised_spans_match_python_regex(spark, which, request):
+    tables = request.getfixturevalue(which)
     con = duckdb.connect()
-    docs = con.execute(f"SELECT doc_id, text FROM '{sf001}/speeches.parquet' WHERE text IS NOT NULL").fetchall()
+    docs = con.execute(f"SELECT doc_id, text FROM '{tables}/speeches.parquet' WHERE text IS NOT NULL").fetchall()
     pattern = re.compile(r"(?<![^\W\d_])(?:[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]+)(?: [A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]+)+(?![^\W\d_])")
     want = {}
     for d, t in docs:
         for m in pattern.findall(t):
             want[(d, m)] = want.get((d, m), 0) + 1
-    got = {(r["doc_id"], r["span"]): r["occurrences"] for r in plans.capitalised_spans(spark, sf001).collect()}
+    got = {(r["doc_id"], r["span"]): r["occurrences"] for r in plans.capitalised_spans(spark, tables).collect()}
     assert got == want

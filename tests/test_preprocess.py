@@ -2,6 +2,7 @@ import re
 import unicodedata
 
 import duckdb
+import pytest
 
 from webloom.plans import corpus as plans
 
@@ -42,9 +43,11 @@ def merge(tokens, entries):
     return out
 
 
-def test_corpus_preprocess_matches_python(spark, sf001, scratch):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_corpus_preprocess_matches_python(spark, which, request, scratch):
+    tables = request.getfixturevalue(which)
     con = duckdb.connect()
-    q = lambda sql: con.execute(sql.replace("T/", f"{sf001}/")).fetchall()
+    q = lambda sql: con.execute(sql.replace("T/", f"{tables}/")).fetchall()
     docs = q("SELECT doc_id, text FROM 'T/speeches.parquet' WHERE text IS NOT NULL")
     entries = {tuple(re.findall(r"[^\W\d]+", ln.strip(" \t"))) for (ln,) in q("SELECT line FROM 'T/entity_list.parquet'")
                if ln.strip(" \t")}
@@ -55,7 +58,7 @@ def test_corpus_preprocess_matches_python(spark, sf001, scratch):
         toks = re.findall(r"[^\W\d]+", clean(normalize(text)).lower())
         toks = [t for t in merge(toks, entries) if t not in stops]
         want[doc_id] = [lemmas.get(t, t) for t in toks]
-    got = {r["doc_id"]: list(r["tokens"]) for r in plans.corpus_preprocess(spark, sf001, output=scratch + "/out")
+    got = {r["doc_id"]: list(r["tokens"]) for r in plans.corpus_preprocess(spark, tables, output=scratch + "/out")
            .collect()}
     assert got == want
     lines = spark.read.text(scratch + "/out/tokens.txt").count()
