@@ -1,0 +1,96 @@
+"""Incremental scan for credentials over every version of every text.
+
+Texts are addressed by their SHA-256. A ledger holds, for each text and version
+of the rules, what was found. A run scans only texts that the ledger lacks under
+the current rules, each different text once, appends them, and joins the
+findings back to all paths that hold the text. Built-in functions only.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from webloom.fs import exists
+from webloom.session import join_path, run_dir
+from webloom.sources.tables import read_table
+
+LEDGER = "blob string, rule_version string, findings array<struct<start: bigint, kind: int, stop: bigint>>"
+
+
+@dataclass(frozen=True)
+class Rule:
+    """Matches of ``pattern`` count if ``group`` has ``at_least`` characters."""
+
+    kind: str
+    pattern: str
+    group: int
+    at_least: int
+
+
+# Changes to the rules need a new version, or texts in the ledger keep old findings.
+RULE_VERSION = "1"
+RULES = (
+    Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Rule("access", r"(AKIA[A-Z0-9]+)", 1, 20),
+    Rule("hex", r"([0-9a-f]{24,})", 1, 24),
+)
+
+
+def find(blobs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
+    """Findings of every ``blob``, none included: leftmost non-overlapping matches of each rule's
+    pattern in ``text``, less those whose group is too short.
+
+    Positions are code points. They follow from the lengths of the matches and
+    of the text between them, summed in order.
+    """
+    def matches(i: int, rule: Rule):
+        whole = F.regexp_extract_all("text", F.lit(rule.pattern), F.lit(0))
+        return F.when(F.col("text").rlike(rule.pattern), F.struct(
+            F.lit(i).alias("kind"), F.transform(whole, F.length).alias("sizes"),
+            F.transform(F.regexp_extract_all("text", F.lit(rule.pattern), F.lit(rule.group)), F.length).alias("groups"),
+            F.transform(F.split("text", rule.pattern, -1), F.length).alias("gaps")))
+
+    found = (blobs.select("blob", F.explode_outer(F.array_compact(F.array(*[matches(i, r) for i, r in enumerate(rules)]))).alias("m"))
+             .select("blob", "m.kind", F.posexplode_outer(F.arrays_zip(F.col("m.sizes").alias("size"), F.col("m.groups").alias("group"), F.col("m.gaps").alias("gap"))))
+             .select("blob", "kind", "pos", "col.*").where("pos is null or size is not null"))
+    stop = F.sum(F.col("gap").cast("bigint") + F.col("size")).over(Window.partitionBy("blob", "kind").orderBy("pos"))
+    least = F.element_at(F.array(*[F.lit(r.at_least) for r in rules]), F.col("kind") + 1)
+    kept = F.when(F.col("group") >= least, F.struct((F.col("stop") - F.col("size")).alias("start"), "kind", "stop"))
+    return found.withColumn("stop", stop).groupBy("blob").agg(F.sort_array(F.collect_list(kept)).alias("findings"))
+
+
+def scan(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES, rule_version: str = RULE_VERSION,
+         path_col: str = "path", text_col: str = "text") -> DataFrame:
+    """Findings in every version of every file, scanning only what is new.
+
+    ``versions`` has a row for each path and version; ``ledger`` is the folder
+    of the ledger, made on first use. Returns one row for each row of
+    ``versions``: ``path``, ``blob`` and ``findings``, an array of ``start``,
+    ``kind`` (the rule's place in ``rules``) and exclusive ``stop``, by start.
+
+    A null text counts as empty. Rows that repeat, and paths that are null, get
+    their findings like any other. A run that fails before its append ends
+    leaves the ledger as it was.
+    """
+    spark = versions.sparkSession
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    rows = versions.select(F.col(path_col).alias("path"), F.sha2(text, 256).alias("blob"), text.alias("text"))
+    known = spark.read.schema(LEDGER).parquet(ledger) if exists(spark, ledger) else spark.createDataFrame([], LEDGER)
+    unseen = (rows.select("blob", "text").dropDuplicates(["blob"])
+              .join(known.where(F.col("rule_version") == rule_version).select("blob"), "blob", "left_anti"))
+    find(unseen, rules).select("blob", F.lit(rule_version).alias("rule_version"), "findings").write.mode("append").parquet(ledger)
+    held = spark.read.schema(LEDGER).parquet(ledger).where(F.col("rule_version") == rule_version).select("blob", "findings")
+    return rows.select("path", "blob").join(held, "blob").select("path", "blob", "findings")
+
+
+def corpus_secrets(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document of the corpus: credentials by kind, and where they lie."""
+    found = scan(read_table(spark, tables, "documents"), join_path(run_dir(spark, "secrets"), "ledger"), path_col="doc_id")
+    names = F.array(*[F.lit(r.kind) for r in RULES])
+    spans = F.array_join(F.transform("findings", lambda x: F.concat_ws(":", F.element_at(names, x.kind + 1), x.start, x.stop)), ",")
+    kinds = F.transform("findings", lambda x: x.kind)
+    count = [F.size(F.filter(kinds, F.lit(i).__eq__)).cast("bigint").alias(f"n_{r.kind}") for i, r in enumerate(RULES)]
+    return found.select(F.col("path").alias("doc_id"), *count, F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"))
