@@ -5,7 +5,7 @@ Each module holds one operator with its general interface and a thin job
 
 - ``urls``: rule-based URL filter (blocked Bloom filter, exact hash join).
 - ``similarity``: exact n-gram Jaccard join and its classes of near copies.
-- ``secrets``: incremental scan for credentials over content-addressed texts.
+- ``credentials``: incremental scan for credentials over content-addressed texts.
 - ``packing``: token pieces packed into fixed-length sequences.
 - ``topk``: exact top-k inner products over a pivot-distance index.
 - ``chat``: chat transcripts with reversible escaping and loss masks.

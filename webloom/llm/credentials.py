@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from webloom.fs import exists
@@ -62,8 +62,26 @@ def find(blobs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     return found.withColumn("stop", stop).groupBy("blob").agg(F.sort_array(F.collect_list(kept)).alias("findings"))
 
 
-def scan(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES, rule_version: str = RULE_VERSION,
-         path_col: str = "path", text_col: str = "text") -> DataFrame:
+def update(texts: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES, rule_version: str = RULE_VERSION) -> DataFrame:
+    """Scan those ``texts`` (``blob``, ``text``) that the ledger lacks, append
+    them, and return ``blob`` and ``findings`` of all it holds under the rules."""
+    spark = texts.sparkSession
+
+    def held():
+        return spark.read.schema(LEDGER).parquet(ledger).where(F.col("rule_version") == rule_version).select("blob", "findings")
+
+    unseen = texts.dropDuplicates(["blob"])
+    if exists(spark, ledger):
+        unseen = unseen.join(held().select("blob"), "blob", "left_anti")
+    find(unseen, rules).select("blob", F.lit(rule_version).alias("rule_version"), "findings").write.mode("append").parquet(ledger)
+    return held()
+
+
+def whole_text(text_col: str) -> Column:
+    return F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit(""))
+
+
+def scan(versions: DataFrame, ledger: str, path_col: str = "path", text_col: str = "text", **rules) -> DataFrame:
     """Findings in every version of every file, scanning only what is new.
 
     ``versions`` has a row for each path and version; ``ledger`` is the folder
@@ -73,17 +91,29 @@ def scan(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES, rule
 
     A null text counts as empty. Rows that repeat, and paths that are null, get
     their findings like any other. A run that fails before its append ends
-    leaves the ledger as it was.
+    leaves the ledger as it was. ``rules`` and ``rule_version`` can be given.
     """
-    spark = versions.sparkSession
-    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    text = whole_text(text_col)
     rows = versions.select(F.col(path_col).alias("path"), F.sha2(text, 256).alias("blob"), text.alias("text"))
-    known = spark.read.schema(LEDGER).parquet(ledger) if exists(spark, ledger) else spark.createDataFrame([], LEDGER)
-    unseen = (rows.select("blob", "text").dropDuplicates(["blob"])
-              .join(known.where(F.col("rule_version") == rule_version).select("blob"), "blob", "left_anti"))
-    find(unseen, rules).select("blob", F.lit(rule_version).alias("rule_version"), "findings").write.mode("append").parquet(ledger)
-    held = spark.read.schema(LEDGER).parquet(ledger).where(F.col("rule_version") == rule_version).select("blob", "findings")
-    return rows.select("path", "blob").join(held, "blob").select("path", "blob", "findings")
+    return rows.select("path", "blob").join(update(rows.select("blob", "text"), ledger, **rules), "blob").select("path", "blob", "findings")
+
+
+def redacted(docs: DataFrame, ledger: str, placeholder: str = "[removed]", text_col: str = "text", **rules) -> DataFrame:
+    """``docs`` with every finding in ``text_col`` replaced by ``placeholder``;
+    overlapping findings share one. Null texts stay null."""
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.sha2(whole_text(text_col), 256).alias("blob"))
+    found = update(docs.select(F.sha2(whole_text(text_col), 256).alias("blob"), whole_text(text_col).alias("text")), ledger, **rules)
+    text = F.col("row")[text_col]
+
+    def cut(done, finding):
+        between = F.substring(text, (done["at"] + 1).cast("int"), (finding["start"] - done["at"]).cast("int"))
+        return F.when(finding["start"] >= done["at"], F.struct(F.concat(done["out"], between, F.lit(placeholder)).alias("out"), finding["stop"].alias("at"))) \
+            .otherwise(F.struct(done["out"].alias("out"), F.greatest(done["at"], finding["stop"]).alias("at")))
+
+    clean = F.aggregate("findings", F.struct(F.lit("").alias("out"), F.lit(0).cast("bigint").alias("at")), cut,
+                        lambda done: F.concat(done["out"], F.substring(text, (done["at"] + 1).cast("int"), F.length(text))))
+    return (rows.join(found.where(F.size("findings") > 0), "blob", "left")
+            .select(F.when(F.col("findings").isNull(), F.col("row")).otherwise(F.col("row").withField(text_col, clean)).alias("row")).select("row.*"))
 
 
 def corpus_secrets(spark: SparkSession, tables: str) -> DataFrame:

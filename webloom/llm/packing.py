@@ -51,7 +51,7 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         self.model = self.tokenizer.model
         self.runs = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+").findall
-        self.plain = regex.compile("[!-~¡-ÿ]+").fullmatch
+        self.plain = regex.compile(r"[!-~\xa1-\xff]+").fullmatch
         self.words: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
 

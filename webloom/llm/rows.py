@@ -18,6 +18,11 @@ def texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
                        F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
 
 
+def ids_repeat(rows: DataFrame) -> bool:
+    """Whether two rows share a ``doc_id``; reads that column alone."""
+    return not rows.groupBy("doc_id").count().where("count > 1").isEmpty()
+
+
 def one_per_id(rows: DataFrame) -> DataFrame:
     """Rows of ``texts`` with one row per id.
 
@@ -25,8 +30,7 @@ def one_per_id(rows: DataFrame) -> DataFrame:
     confirms; the texts are then left where they are. Where ids repeat, the
     smallest text stands for the id, so exact repeats collapse.
     """
-    repeated = rows.groupBy("doc_id").count().where("count > 1").limit(1)
-    if repeated.count() == 0:
+    if not ids_repeat(rows):
         return rows
     return rows.groupBy("doc_id").agg(F.min("text").alias("text"))
 
