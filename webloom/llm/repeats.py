@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webloom.llm.hashing import first_seen, part_of, windows, word_hashes
+from webloom.llm.hashing import first_seen, mix, part_of, windows, word_hashes
 from webloom.llm.rows import one_per_id, parts_for, texts
 from webloom.sources.tables import read_table
 
@@ -70,23 +70,34 @@ def _places(doc: np.ndarray, at: np.ndarray) -> pa.Table:
     return pa.table({"doc_id": pa.array(doc[runs]), "at": _lists(np.diff(np.append(runs, len(doc))), at.astype(np.int32))})
 
 
-def _in_chunks(batches: Iterator[pa.RecordBatch], keys_of) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Document, position and hash of the keys that ``keys_of(row)`` names, in
-    chunks ordered by document."""
+def _smallest_inside(words: np.ndarray, inner: int, outer: int) -> np.ndarray:
+    """For every window of ``outer`` words, the smallest hash of the runs of
+    ``inner`` words in it. Equal windows agree on it, and neighbours mostly do,
+    so keys dealt by it reach few parts for each document."""
+    runs, n = windows(words, inner), len(words) - outer + 1
+    out = runs[:max(n, 0)].copy()
+    for k in range(1, outer - inner + 1):
+        np.minimum(out, runs[k:k + n], out=out)
+    return mix(out)
+
+
+def _in_chunks(batches: Iterator[pa.RecordBatch], keys_of) -> Iterator[tuple[np.ndarray, ...]]:
+    """Document, position, hash and dealing hash of the keys that
+    ``keys_of(row)`` names, in chunks ordered by document."""
     held, size = [], 0
 
     def chunk():
         held.sort(key=lambda x: x[0])
         return (np.repeat(np.array([x[0] for x in held], np.int64), [len(x[1]) for x in held]),
-                np.concatenate([x[1] for x in held]), np.concatenate([x[2] for x in held]))
+                *(np.concatenate([x[i] for x in held]) for i in (1, 2, 3)))
 
     for batch in batches:
         columns = [batch["doc_id"], batch["text"].cast(pa.binary()), *([batch["at"]] if "at" in batch.schema.names else [])]
         for i in range(batch.num_rows):
             doc, *row = (c[i] for c in columns)
-            at, h = keys_of(*row)
+            at, h, deal = keys_of(*row)
             if len(at):
-                held.append((doc.as_py(), at, h))
+                held.append((doc.as_py(), at, h, deal))
                 size += len(at)
             if size >= CHUNK_WORDS:
                 yield chunk()
@@ -98,15 +109,16 @@ def _in_chunks(batches: Iterator[pa.RecordBatch], keys_of) -> Iterator[tuple[np.
 def _probes(block: int, parts: int):
     """Every rolling window of block length; a bit tells the reference blocks."""
     def keys_of(text):
-        h = windows(word_hashes(text.as_py()), block)
-        return np.arange(len(h)), h
+        words = word_hashes(text.as_py())
+        h = windows(words, block)
+        return np.arange(len(h)), h, _smallest_inside(words, (block + 1) // 2, block)
 
     def probes(batches):
-        for doc, at, h in _in_chunks(batches, keys_of):
+        for doc, at, h, deal in _in_chunks(batches, keys_of):
             first, many = first_seen(h)
             anchor = np.zeros(len(h), bool)
             anchor[first[at % block == 0]] = True
-            part = part_of(h, parts)
+            part = part_of(deal, parts)
             short = ((h.astype(np.uint32) & np.uint32(0xFFFFFFFE)) | anchor).view(np.int32)
             one = first == np.arange(len(h))
             yield _pack(part[one], doc[one], at[one], short[one], False)
@@ -136,16 +148,16 @@ def _candidates(length: int, block: int, parts: int):
         words = word_hashes(text.as_py())
         n = len(words) - length + 1
         if n <= 0:
-            return np.empty(0, np.int64), np.empty(0, np.uint64)
+            return np.empty(0, np.int64), words[:0], words[:0]
         hits = hits.values.to_numpy()
         edge = np.bincount(np.maximum(hits - (length - block), 0), minlength=n + length) - np.bincount(hits + 1, minlength=n + length)[:n + length]
         at = np.flatnonzero(np.cumsum(edge)[:n] > 0)
-        return at, windows(words, length)[at]
+        return at, windows(words, length)[at], _smallest_inside(words, block, length)[at]
 
     def candidates(batches):
-        for doc, at, h in _in_chunks(batches, keys_of):
+        for doc, at, h, deal in _in_chunks(batches, keys_of):
             first, _ = first_seen(h)
-            part, h, one = part_of(h, parts), h.view(np.int64), first == np.arange(len(h))
+            part, h, one = part_of(deal, parts), h.view(np.int64), first == np.arange(len(h))
             yield _pack(part[one], doc[one], at[one], h[one], False)
             if not one.all():
                 yield _pack(part[~one], doc[~one], at[~one], h[~one], True)
