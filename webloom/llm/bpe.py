@@ -13,12 +13,13 @@ import base64
 import hashlib
 import os
 import re
+import struct
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from webloom.llm.rows import texts
+from webloom.llm.rows import in_worker, share, texts
 from webloom.sources.tables import read_table
 
 # How a text is split before byte pairs merge.
@@ -78,10 +79,11 @@ class ByteBpe:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         words = [self.split(t) for t in texts]
         if len(self.known) > self.MOST:
-            self.known = {}
+            self.known.clear()
         new = list(set().union(*words).difference(self.known))
         for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+            ids = found.ids
+            self.known[word] = struct.pack(f"<{len(ids)}I", *ids)
         return [np.frombuffer(b"".join(map(self.known.__getitem__, w)), "<u4") for w in words]
 
     def decode(self, ids: np.ndarray) -> bytes:
@@ -99,10 +101,10 @@ def encode(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: s
     """Token ids of whole texts: ``doc_id``, ``ids`` and ``offsets``, the code
     point at which each token starts. A null text counts as empty and has none;
     rows that repeat an id are encoded one by one."""
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    shared = share(docs.sparkSession, definition)
 
     def encoded(batches):
-        bpe = ByteBpe(shared.value)
+        bpe = in_worker(shared, ByteBpe)
         for batch in batches:
             ids = bpe.encode(batch["text"].to_pylist())
             yield pa.RecordBatch.from_pydict({
@@ -114,10 +116,10 @@ def encode(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: s
 def decode(encoded: DataFrame, definition: str) -> DataFrame:
     """``doc_id`` and ``text`` (binary) of rows with ``doc_id`` and ``ids``. The
     bytes are UTF-8 if the ids come from whole texts; null ids give none."""
-    shared = encoded.sparkSession.sparkContext.broadcast(definition)
+    shared = share(encoded.sparkSession, definition)
 
     def decoded(batches):
-        bpe = ByteBpe(shared.value)
+        bpe = in_worker(shared, ByteBpe)
         for batch in batches:
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch["doc_id"],
@@ -130,10 +132,10 @@ def digests(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col:
     ``doc_id``, ``n_tokens``, ``ids_sha256`` (over little-endian unsigned 32-bit
     ids) and ``decoded_sha256``. Shows at the price of one scan whether a corpus
     survives the round trip, and whether two encodings agree."""
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    shared = share(docs.sparkSession, definition)
 
     def digested(batches):
-        bpe = ByteBpe(shared.value)
+        bpe = in_worker(shared, ByteBpe)
         for batch in batches:
             out = bpe.encode(batch["text"].to_pylist())
             yield pa.RecordBatch.from_pydict({

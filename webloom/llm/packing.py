@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import os
+import struct
 import zlib
 
 import numpy as np
@@ -19,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webloom.llm.rows import texts
+from webloom.llm.rows import in_worker, share, texts
 from webloom.session import shared_dir
 from webloom.sources.tables import read_table
 
@@ -60,7 +61,7 @@ class WordTokenizer:
 
     def piece(self, text: str) -> bytes:
         ids = [t.id for t in self.model.tokenize("".join(map(self.BYTES_TO_CHARS.__getitem__, text.encode())))]
-        self.pieces[text] = out = np.array(ids, "<u4").tobytes()
+        self.pieces[text] = out = struct.pack(f"<{len(ids)}I", *ids)
         return out
 
     def word(self, text: str) -> bytes:
@@ -73,17 +74,19 @@ class WordTokenizer:
             return self.full(text)
         words = text.split()
         if len(self.words) > self.MOST:
-            self.words, self.pieces = {}, {}
+            self.words.clear()
+        if len(self.pieces) > self.MOST:
+            self.pieces.clear()
         for new in set(words).difference(self.words):
             self.words[new] = self.word(new)
         return b"".join(map(self.words.__getitem__, words))
 
 
-def _tokenized(definition, length: int, end: int):
+def _tokenized(shared, length: int, end: int):
     end = np.array([end], "<u4").tobytes()
 
     def tokenized(batches):
-        tokenizer = WordTokenizer(definition.value)
+        tokenizer = in_worker(shared, WordTokenizer)
         for batch in batches:
             out = []
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
@@ -106,7 +109,7 @@ def token_pieces(docs: DataFrame, definition: str, length: int = 4096, end: int
     may be shorter; a null or empty text has the single token ``end``.
     """
     rows = texts(docs, id_col, text_col)
-    return rows.mapInArrow(_tokenized(rows.sparkSession.sparkContext.broadcast(definition), length, end), PIECES)
+    return rows.mapInArrow(_tokenized(share(rows.sparkSession, definition), length, end), PIECES)
 
 
 def lower_bound(counts: np.ndarray) -> int:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -39,3 +40,17 @@ def parts_for(rows: DataFrame, chars_per_part: int) -> int:
     """How many parts the keys of these texts are dealt over, by total length."""
     total = rows.agg(F.sum(F.length("text"))).first()[0] or 0
     return max(1, math.ceil(total / chars_per_part))
+
+
+def share(spark: SparkSession, definition: str) -> Broadcast:
+    """A tokenizer's definition for ``in_worker``."""
+    return spark.sparkContext.broadcast({"definition": definition})
+
+
+def in_worker(shared: Broadcast, kind: type):
+    """The tokenizer of this Python worker, made on first use. It stays with the
+    broadcast value, so that later tasks find the words it has seen."""
+    held = shared.value
+    if "made" not in held:
+        held["made"] = kind(held["definition"])
+    return held["made"]
