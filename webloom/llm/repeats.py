@@ -15,13 +15,14 @@ probe per chunk. Texts are shuffled once, by id, for both joins.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from webloom.llm.hashing import first_seen, mix, part_of, windows, word_hashes
 from webloom.llm.rows import one_per_id, parts_for, texts
@@ -195,20 +196,21 @@ def _cut(length: int):
                     text = b"".join(kept + words[end:])
                 for c, v in zip(out, (doc, n, removed, starts, ends, text.decode())):
                     out[c].append(v)
-            yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
-                ("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("starts", pa.list_(pa.int32())),
-                ("ends", pa.list_(pa.int32())), ("text", pa.string())]))
+            types = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.string())
+            yield pa.RecordBatch.from_arrays([*map(pa.array, out.values(), types), batch["rest"]], names=[*out, "rest"])
     return cut
 
 
-def without_repeats(docs: DataFrame, length: int = 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = 20, id_col: str = "doc_id", text_col: str = "text",
+                    keep: Sequence[str] = ()) -> DataFrame:
     """Texts without passages of ``length`` or more words that start earlier too.
 
     Earlier means in a document with a smaller id, or further up in the same
     one. Returns per document ``doc_id``, ``n_words``, ``n_removed``, the
     maximal repeats as word positions (``starts``, exclusive ``ends``) and the
-    remaining ``text`` with its white space. A word goes if any repeated
-    window covers it; windows are judged on the texts as given.
+    remaining ``text`` with its white space, and a struct ``rest`` of the
+    columns to ``keep``. A word goes if any repeated window covers it; windows
+    are judged on the texts as given.
 
     A null text counts as empty; texts shorter than ``length`` words stay as
     they are. Of rows that share an id, the smallest text counts. A null id
@@ -217,18 +219,21 @@ def without_repeats(docs: DataFrame, length: int = 20, id_col: str = "doc_id", t
     if length < 2:
         raise ValueError("length must be at least 2 words")
     block = (length + 1) // 2
-    rows = one_per_id(texts(docs, id_col, text_col)).withColumn("doc_id", F.coalesce("doc_id", F.lit(-2**63)))
+    # both joins take the same columns, so that Spark shuffles the texts once
+    rest = F.struct(F.lit(None).cast("int").alias("none"), *[F.col(f"`{c}`") for c in keep]).alias("rest")
+    rows = (one_per_id(texts(docs, id_col, text_col, rest))
+            .withColumn("doc_id", F.coalesce("doc_id", F.lit(-2**63))))
     parts = parts_for(rows, CHARS_PER_PART)
 
     def gathered(places):
         return places.groupBy("doc_id").agg(F.flatten(F.collect_list("at")).alias("at")).hint("shuffle_hash")
 
-    hits = (rows.mapInArrow(_probes(block, parts), SHORT_KEYS)
+    hits = (rows.select("doc_id", "text").mapInArrow(_probes(block, parts), SHORT_KEYS)
             .groupBy("part").applyInArrow(_hits, PLACES))
     later = (rows.join(gathered(hits), "doc_id").mapInArrow(_candidates(length, block, parts), KEYS)
              .groupBy("part").applyInArrow(_later, PLACES))
-    out = rows.join(gathered(later), "doc_id", "left").mapInArrow(
-        _cut(length), "doc_id bigint, n_words bigint, n_removed bigint, starts array<int>, ends array<int>, text string")
+    result = StructType.fromDDL("doc_id bigint, n_words bigint, n_removed bigint, starts array<int>, ends array<int>, text string")
+    out = rows.join(gathered(later), "doc_id", "left").mapInArrow(_cut(length), result.add("rest", rows.schema["rest"].dataType))
     return out.withColumn("doc_id", F.nullif("doc_id", F.lit(-2**63)))
 
 

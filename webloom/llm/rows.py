@@ -5,18 +5,18 @@ from __future__ import annotations
 import math
 
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *more: Column) -> DataFrame:
     """Columns ``doc_id`` and ``text`` of every row; a null text counts as empty.
 
-    All other columns stay behind, so their names cannot clash with an
-    operator's own.
+    Other columns stay behind, unless given as ``more``, so their names cannot
+    clash with an operator's own.
     """
     return docs.select(F.col(id_col).cast("bigint").alias("doc_id"),
-                       F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+                       F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"), *more)
 
 
 def ids_repeat(rows: DataFrame) -> bool:
@@ -33,7 +33,8 @@ def one_per_id(rows: DataFrame) -> DataFrame:
     """
     if not ids_repeat(rows):
         return rows
-    return rows.groupBy("doc_id").agg(F.min("text").alias("text"))
+    rest = [c for c in rows.columns if c != "doc_id"]
+    return rows.groupBy("doc_id").agg(F.min(F.struct(*rest)).alias("least")).select("doc_id", "least.*")
 
 
 def parts_for(rows: DataFrame, chars_per_part: int) -> int:
