@@ -20,6 +20,7 @@ members belong to one class, so thousands of copies cost one comparison each.
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 import numpy as np
@@ -38,6 +39,8 @@ CHUNK_KEYS = 500_000
 CHARS_PER_PART = 16_000_000
 # Pivots of a Voronoi split; regions up to LEAF sets are compared directly.
 PIVOTS, LEAF = 8, 24
+# Texts sampled for common shingles, texts that make one common, and how many count.
+SAMPLE, COMMON, MOST_COMMON = 5_000, 5, 100_000
 
 
 def shingles(text: bytes, size: int) -> np.ndarray:
@@ -61,10 +64,18 @@ def size_steps(limit: int, at_least: Fraction) -> list[int]:
     return steps + [int(steps[-1] / at_least) + 1]
 
 
-def regions(shingle_set: np.ndarray, at_least: Fraction, steps: list[int]) -> np.ndarray:
-    """Numbers of the coarse regions that a set belongs to."""
+def regions(shingle_set: np.ndarray, at_least: Fraction, steps: list[int], common: np.ndarray) -> np.ndarray:
+    """Numbers of the coarse regions that a set belongs to.
+
+    Shingles that are ``common`` in the corpus are left out of the classes: two
+    sets differ in no more of the others, so linked sets still agree on a whole
+    class, while texts that only share a popular passage don't meet.
+    """
     own = int(np.searchsorted(steps, len(shingle_set), side="right")) - 1
     out = []
+    if len(common):
+        at = np.minimum(np.searchsorted(common, shingle_set), len(common) - 1)
+        shingle_set = shingle_set[common[at] != shingle_set]
     for grid in (own - 1, own):
         if grid < 0:
             continue
@@ -72,12 +83,19 @@ def regions(shingle_set: np.ndarray, at_least: Fraction, steps: list[int]) -> np
         differ = int((1 - at_least) * largest_sum / (1 + at_least))
         if not differ:  # such sets are linked only if equal
             continue
-        kind = part_of(mix(shingle_set ^ np.uint64(grid)), differ + 1)
+        # Sets may agree on a class by having nothing in it. With spare classes for
+        # that, only sets with more empty classes than usual need regions for them.
+        expected = (differ + 1) * math.exp(-steps[grid] / (differ + 1))
+        spare = math.ceil(expected + 5 * math.sqrt(expected))
+        count = differ + 1 + spare
+        kind = part_of(mix(shingle_set ^ np.uint64(grid)), count)
         order = np.argsort(kind)
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingle_set)[order])])
-        edges = np.searchsorted(kind[order], np.arange(differ + 2))
-        classes = np.arange(differ + 1, dtype=np.uint64) + np.uint64(grid << 32)
-        out.append(mix(mix(sums[edges[1:]] - sums[edges[:-1]]) + mix(classes)))
+        edges = np.searchsorted(kind[order], np.arange(count + 1))
+        classes = np.arange(count, dtype=np.uint64) + np.uint64(grid << 32)
+        found = mix(mix(sums[edges[1:]] - sums[edges[:-1]]) + mix(classes))
+        full = edges[1:] > edges[:-1]
+        out.append(found if count - full.sum() > spare else found[full])
     return np.concatenate(out) if out else np.empty(0, np.uint64)
 
 
@@ -91,7 +109,7 @@ def _sets(size: int):
     return sets
 
 
-def _members(size: int, at_least: Fraction, parts: int):
+def _members(size: int, at_least: Fraction, parts: int, common: np.ndarray):
     """Coarse regions of each set, each region once per chunk; sets that meet
     in a chunk are chained at once."""
     def packed(part, region, node, known):
@@ -121,7 +139,7 @@ def _members(size: int, at_least: Fraction, parts: int):
                 own = shingles(text.as_py(), size)
                 if len(own) >= steps[-2]:
                     steps = size_steps(2 * len(own), at_least)
-                near = regions(own, at_least, steps) if len(own) else own
+                near = regions(own, at_least, steps, common) if len(own) else own
                 if len(near):
                     held.append(near)
                     numbers.append(set_number(own))
@@ -151,13 +169,17 @@ def _chains(keys: pa.Table) -> pa.Table:
 class MetricJoin:
     """Classes of linked sets within one group, by recursive Voronoi regions."""
 
-    def __init__(self, sets: list[np.ndarray], at_least: Fraction):
+    def __init__(self, sets: list[np.ndarray], at_least: Fraction, common: np.ndarray):
         self.sizes = np.array([len(s) for s in sets], np.int64)
         values, codes = np.unique(np.concatenate(sets), return_inverse=True)
         ends = np.cumsum(self.sizes)
         self.codes = [codes[e - n:e] for e, n in zip(ends, self.sizes)]
         self.marked = np.zeros(len(values), bool)
         self.at_least, self.radius = at_least, 1 - float(at_least)
+        steps = size_steps(2 * int(self.sizes.max()), at_least)
+        near = [regions(s, at_least, steps, common) for s in sets]
+        _, shared = np.unique(np.concatenate(near), return_inverse=True)
+        self.regions = np.split(shared, np.cumsum([len(r) for r in near])[:-1])
         self.root = np.arange(len(sets))
 
     def distances(self, pivot: int, members: np.ndarray) -> np.ndarray:
@@ -181,37 +203,47 @@ class MetricJoin:
             members = stack.pop()
             if self.settled(members):
                 continue
-            if len(members) > LEAF:
-                pivots, far = [members[0]], np.full(len(members), np.inf)
-                table = []
-                for _ in range(PIVOTS):  # each pivot is the member farthest from those before
-                    table.append(self.distances(pivots[-1], members))
-                    far = np.minimum(far, table[-1])
-                    if far.max() <= 0:
-                        break
-                    pivots.append(members[int(far.argmax())])
-                if self.settled(members):
-                    continue
-                near = np.array(table)
-                split = [members[row <= far + 2 * self.radius + 1e-9] for row in near]
-                if max(map(len, split)) <= 0.8 * len(members):
-                    stack += split
-                    continue
-            # no smaller regions: each member in turn against those of other classes
-            while len(members) > 1:
-                pivot, members = members[0], members[1:]
-                others = members[self.root[members] != self.root[pivot]]
-                if len(others):
-                    self.distances(pivot, others)
-
-
-def _classes(size: int, at_least: Fraction):
+            pivots, far, table = [members[0]], np.full(len(members), np.inf), []
+            for _ in range(PIVOTS):  # each pivot is the member farthest from those before
+                table.append(self.distances(pivots[-1], members))
+                far = np.minimum(far, table[-1])
+                if far.max() <= 0:
+                    break
+                pivots.append(members[int(far.argmax())])
+            if self.settled(members):
+                continue
+            near = np.array(table)
+            regions = near <= far + 2 * self.radius + 1e-9
+            # regions that overlap too much would cost more than comparing directly
+            if len(members) > LEAF and (regions.sum(1).astype(float) ** 2).sum() <= len(members) ** 2 / 2:
+                stack += [members[row] for row in regions]
+            else:
+                self.compare(members, near)
+
+    def compare(self, members: np.ndarray, near: np.ndarray) -> None:
+        """Each member against the earlier ones of other classes that share a
+        coarse region with it, if the distances to the pivots allow a link."""
+        residents: dict[int, list[int]] = {}
+        for i, member in enumerate(members):
+            met: set[int] = set()
+            for region in self.regions[member].tolist():
+                others = residents.setdefault(region, [])
+                met.update(others)
+                others.append(i)
+            rest = np.array(sorted(met), np.int64)
+            rest = rest[self.root[members[rest]] != self.root[member]]
+            rest = rest[(np.abs(near[:, rest] - near[:, i:i + 1]) <= self.radius + 1e-9).all(0)]
+            if len(rest):
+                self.distances(member, members[rest])
+
+
+def _classes(size: int, at_least: Fraction, common: np.ndarray):
     """Linked sets of each group; groups follow one another in sorted order."""
     def classes(batches):
         group, sets, nodes = None, [], []
 
         def joined():
-            found = MetricJoin(sets, at_least)
+            found = MetricJoin(sets, at_least, common)
             found.join(np.arange(len(sets)))
             numbers = np.array(nodes, np.int64)
             return pa.RecordBatch.from_pydict({"node": numbers, "class": numbers[found.root]})
@@ -231,6 +263,22 @@ def _classes(size: int, at_least: Fraction):
     return classes
 
 
+def common_shingles(rows: DataFrame, size: int, count: int) -> np.ndarray:
+    """Sorted hashes of shingles that many texts of a sample share. They decide
+    which texts are compared, not which are linked: any choice gives the same
+    classes."""
+    every = max(1, count // SAMPLE)
+
+    def found(batches):
+        for batch in batches:
+            for text in batch["text"].cast(pa.binary()):
+                yield pa.RecordBatch.from_arrays([pa.array(shingles(text.as_py(), size).view(np.int64))], names=["h"])
+
+    rows = rows.where(F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(every)) == 0)
+    counted = rows.mapInArrow(found, "h bigint").groupBy("h").count().where(F.col("count") >= COMMON)
+    return np.sort(np.array([r["h"] for r in counted.orderBy(F.desc("count"), "h").limit(MOST_COMMON).collect()], np.int64).view(np.uint64))
+
+
 def near_copies(docs: DataFrame, size: int = 5, at_least: str | Fraction = "0.8",
                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Classes of documents linked by a Jaccard similarity of ``at_least``.
@@ -250,7 +298,8 @@ def near_copies(docs: DataFrame, size: int = 5, at_least: str | Fraction = "0.8"
     rows = texts(docs, id_col, text_col)
     parts = parts_for(rows, CHARS_PER_PART)
     sets = rows.mapInArrow(_sets(size), "doc_id bigint, n_shingles bigint, node bigint").checkpoint()
-    edges = (rows.mapInArrow(_members(size, at_least, parts), "part int, known boolean, region array<bigint>, node array<bigint>")
+    common = common_shingles(rows, size, sets.count())
+    edges = (rows.mapInArrow(_members(size, at_least, parts, common), "part int, known boolean, region array<bigint>, node array<bigint>")
              .groupBy("part").applyInArrow(_chains, "a bigint, b bigint"))
     groups = connected_components(edges)
     # one text for each different set that shares a region with another
@@ -258,7 +307,7 @@ def near_copies(docs: DataFrame, size: int = 5, at_least: str | Fraction = "0.8"
     wanted = groups.join(sets.groupBy("node").agg(F.min(key).alias("key")), "node").hint("shuffle_hash")
     classes = (rows.select(key, "text").join(wanted, "key").select("root", "node", "text")
                .repartition("root").sortWithinPartitions("root", "node")
-               .mapInArrow(_classes(size, at_least), "node bigint, class bigint").distinct())
+               .mapInArrow(_classes(size, at_least, common), "node bigint, class bigint").distinct())
     smallest = sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("least"))
     labelled = smallest.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node")).checkpoint()
     component = labelled.join(labelled.groupBy("class").agg(F.min("least").alias("component_id")), "class").select("node", "component_id")
