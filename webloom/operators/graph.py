@@ -37,7 +37,8 @@ def pagerank(graph: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_ite
     values come from one join with the edge weights and one grouped sum per
     step. Iterates
     until the largest relative change of a step is below ``tol``; the error
-    left after that is about tol * d / (1 - d) per value.
+    left after that is about tol * d / (1 - d) per value. Ranks that haven't
+    settled after ``max_iter`` steps raise an error.
     """
     spark = graph.sparkSession
     shared_dir(spark)
@@ -83,5 +84,7 @@ def pagerank(graph: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_ite
                   .agg(F.max(F.abs(F.col("x") - F.col("p")) / F.col("x"))).first()[0])
         if change is None or change < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {change} after {max_iter} steps")
     total = x.agg(F.sum("x")).first()[0]
     return x.select("domain", (F.col("x") / F.lit(total)).alias("rank"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from webloom.session import shared_dir
+
 
 def number_within(df: DataFrame, key: str, order: str, out: str = "line_no") -> DataFrame:
     """Add ``out``: the 1-based position of each row within its ``key`` group
@@ -16,7 +18,9 @@ def number_within(df: DataFrame, key: str, order: str, out: str = "line_no") ->
     each piece its offset (the sizes of the earlier pieces of the same key).
     No group is ever gathered into a single task.
     """
-    ranged = df.repartitionByRange(key, order).withColumn("_piece", F.spark_partition_id())
+    # Stored once: a second range partitioning could cut the pieces elsewhere.
+    shared_dir(df.sparkSession)
+    ranged = df.repartitionByRange(key, order).withColumn("_piece", F.spark_partition_id()).checkpoint()
     local = ranged.withColumn("_pos", F.row_number().over(Window.partitionBy("_piece", key).orderBy(order)))
     sizes = ranged.groupBy(key, "_piece").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(key).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)

@@ -28,9 +28,6 @@ TOPIC_POS = ("ADJ", "ADP", "ADV", "AUX", "CONJ", "CCONJ", "DET", "INTJ", "NOUN",
 # Entity labels kept when looking for named entities.
 WANTED_LABELS = ("EVENT", "FAC", "GPE", "LANGUAGE", "LAW", "LOC", "NORP", "ORG", "PERSON", "PRODUCT", "WORK_OF_ART")
 
-# Largest curated list tested in-row as a literal set; longer lists are joined.
-INLINE_LIST_LIMIT = 10_000
-
 
 def clean_terms(stop_terms: DataFrame, column: str = "term") -> DataFrame:
     """Distinct trimmed, lower-cased, non-empty terms (column ``term``)."""
@@ -46,16 +43,10 @@ def clean_phrases(lines: DataFrame, column: str = "line") -> DataFrame:
 
 def drop_terms(df: DataFrame, tokens: str, terms: DataFrame, out: str | None = None,
                keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """Remove tokens equal to any ``term``; order and repeats kept."""
-    out = out or tokens
-    n = terms.limit(INLINE_LIST_LIMIT + 1).count()
-    if n <= INLINE_LIST_LIMIT:
-        values = [r["term"] for r in terms.collect()]
-        if not values:
-            return df.withColumn(out, F.col(tokens))
-        return df.withColumn(out, F.filter(F.col(tokens), lambda t: ~t.isin(values)))
-    return lookup_tokens(df, list(keys), tokens, terms.withColumnRenamed("term", "token")
-                         .withColumn("_hit", F.lit(True)), lambda t, r: F.when(r["_hit"].isNull(), t), out)
+    """Remove tokens equal to any ``term``; order, repeats and all other columns
+    are kept. The stop list is hand-made, so it is tested in-row as a set."""
+    values = [r["term"] for r in terms.collect()]
+    return df.withColumn(out or tokens, F.filter(F.col(tokens), lambda t: ~t.isin(values)) if values else F.col(tokens))
 
 
 def lookup_tokens(df: DataFrame, keys: list[str], tokens: str, table: DataFrame,

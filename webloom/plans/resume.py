@@ -27,6 +27,11 @@ from webloom.sources.tables import read_table
 PROGRESS_SCHEMA = "file_id bigint, base_name string, pages bigint, completed_at timestamp"
 
 
+FILES_PER_ARCHIVE = 4
+# Declared, because batches without pages leave no file to read a schema from.
+PAGE_IDS = "file_id bigint, capture_id bigint, base_name string"
+
+
 def _progress(spark: SparkSession, output: str) -> DataFrame:
     path = join_path(output, "_progress")
     if fs.exists(spark, path):
@@ -83,9 +88,11 @@ def run_resumable_derivative(spark: SparkSession, archive_files: DataFrame, capt
         # A batch's member list is bounded by the batch size: broadcast it.
         member_df = F.broadcast(spark.createDataFrame(members, "file_id bigint, base_name string"))
         pages = derivative(captures.where(F.col("file_id").isin(ids)), mode=mode, with_ids=True)
-        (pages.join(member_df, "file_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # A few files for each archive, however many tasks the batch has.
+        piece = F.pmod(F.xxhash64("capture_id"), F.lit(FILES_PER_ARCHIVE))
+        (pages.join(member_df, "file_id").repartition("base_name", piece).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("base_name").parquet(join_path(output, "data")))
-        written = (spark.read.parquet(join_path(output, "data")).where(F.col("base_name").isin(names))
+        written = (spark.read.schema(PAGE_IDS).parquet(join_path(output, "data")).where(F.col("base_name").isin(names))
                    .groupBy("file_id").agg(F.countDistinct("capture_id").alias("pages")))
         record = (member_df.join(written, "file_id", "left")
                   .select("file_id", "base_name", F.coalesce("pages", F.lit(0)).cast("long").alias("pages"),
@@ -100,7 +107,7 @@ def file_summary(spark: SparkSession, archive_files: DataFrame, output: str) ->
     files = archive_inventory(archive_files).select("file_id", base_name("path").alias("base_name"))
     data = join_path(output, "data")
     if fs.exists(spark, data):
-        counts = spark.read.parquet(data).groupBy("file_id").agg(F.countDistinct("capture_id").alias("pages"))
+        counts = spark.read.schema(PAGE_IDS).parquet(data).groupBy("file_id").agg(F.countDistinct("capture_id").alias("pages"))
     else:
         counts = spark.createDataFrame([], "file_id bigint, pages bigint")
     return files.join(counts, "file_id", "left").select(

@@ -14,7 +14,6 @@ a fixed seed and the document concentration estimated from the data.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
@@ -30,19 +29,10 @@ from webloom.session import join_path, run_dir
 from webloom.sources.tables import read_table
 
 DOC_KEYS = ("url", "crawl_date")
-# Online LDA schedule: the corpus is passed over PASSES times in mini-batches
-# of at least CHUNK documents; mini-batches grow with the corpus so that the
-# number of steps (one Spark job each) never exceeds MAX_LDA_ITER.
-PASSES = 10
-CHUNK = 100
-MAX_LDA_ITER = 50
-DOCS_PER_PARTITION = 50_000
-
-
-def online_schedule(n_docs: int) -> tuple[float, int]:
-    """(subsamplingRate, maxIter) for ``n_docs`` documents."""
-    rate = min(1.0, max(CHUNK / max(n_docs, 1), PASSES / MAX_LDA_ITER))
-    return rate, max(1, min(MAX_LDA_ITER, math.ceil(PASSES / rate)))
+# Online LDA: each step reads this share of the documents, so 50 steps pass over
+# the corpus ten times, whatever its size.
+SUBSAMPLING_RATE = 0.2
+LDA_STEPS = 50
 
 
 def english_rows(page_text: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -135,13 +125,8 @@ def fit_topics(spark: SparkSession, tables: str, k: int = 5, seed: int = 100, sa
     words = [r["token"] for r in vocab.orderBy("token_id").collect()]
     vectorizer = CountVectorizerModel.from_vocabulary(words or ["_"], inputCol="tokens", outputCol="features")
     featured = vectorizer.transform(docs).checkpoint()
-    n_docs = featured.count()
-    # Each online-LDA step is one pass over a mini-batch: keep the partition
-    # count in line with the corpus so small corpora do not pay for idle tasks.
-    featured = featured.coalesce(max(1, -(-n_docs // DOCS_PER_PARTITION))).checkpoint()
-    rate, steps = online_schedule(n_docs)
     lda = LDA(k=k, seed=seed, optimizer="online", optimizeDocConcentration=True,
-              subsamplingRate=rate, maxIter=steps)
+              subsamplingRate=SUBSAMPLING_RATE, maxIter=LDA_STEPS)
     model = lda.fit(featured)
     if save_to:
         featured.select("url", "crawl_date", "tokens").write.parquet(join_path(save_to, "texts"))
