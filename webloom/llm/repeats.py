@@ -124,7 +124,7 @@ def _probes(block: int, parts: int):
             one = first == np.arange(len(h))
             yield _pack(part[one], doc[one], at[one], short[one], False)
             if many.any():
-                yield _pack(part[many], doc[many], at[many], short[many], True)
+                yield _pack(part_of(mix(doc[many].view(np.uint64)), parts), doc[many], at[many], short[many], True)
     return probes
 
 
@@ -153,7 +153,7 @@ def _candidates(length: int, block: int, parts: int):
         hits = hits.values.to_numpy()
         edge = np.bincount(np.maximum(hits - (length - block), 0), minlength=n + length) - np.bincount(hits + 1, minlength=n + length)[:n + length]
         at = np.flatnonzero(np.cumsum(edge)[:n] > 0)
-        return at, windows(words, length)[at], _smallest_inside(words, block, length)[at]
+        return at, windows(words, length)[at], _smallest_inside(words, (block + 1) // 2, length)[at]
 
     def candidates(batches):
         for doc, at, h, deal in _in_chunks(batches, keys_of):
@@ -161,7 +161,8 @@ def _candidates(length: int, block: int, parts: int):
             part, h, one = part_of(deal, parts), h.view(np.int64), first == np.arange(len(h))
             yield _pack(part[one], doc[one], at[one], h[one], False)
             if not one.all():
-                yield _pack(part[~one], doc[~one], at[~one], h[~one], True)
+                # nothing is left to compare: one part for each document
+                yield _pack(part_of(mix(doc[~one].view(np.uint64)), parts), doc[~one], at[~one], h[~one], True)
     return candidates
 
 
