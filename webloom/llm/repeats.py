@@ -75,8 +75,10 @@ def _smallest_inside(words: np.ndarray, inner: int, outer: int) -> np.ndarray:
     """For every window of ``outer`` words, the smallest hash of the runs of
     ``inner`` words in it. Equal windows agree on it, and neighbours mostly do,
     so keys dealt by it reach few parts for each document."""
-    runs, n = windows(words, inner), len(words) - outer + 1
-    out = runs[:max(n, 0)].copy()
+    runs, n = windows(words, inner), max(0, len(words) - outer + 1)
+    if not n:
+        return words[:0]
+    out = runs[:n].copy()
     for k in range(1, outer - inner + 1):
         np.minimum(out, runs[k:k + n], out=out)
     return mix(out)
@@ -112,7 +114,7 @@ def _probes(block: int, parts: int):
     def keys_of(text):
         words = word_hashes(text.as_py())
         h = windows(words, block)
-        return np.arange(len(h)), h, _smallest_inside(words, (block + 1) // 2, block)
+        return np.arange(len(h)), h, _smallest_inside(words, (block + 2) // 4, block)
 
     def probes(batches):
         for doc, at, h, deal in _in_chunks(batches, keys_of):
