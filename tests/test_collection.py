@@ -20,6 +20,18 @@ def test_job_matches_duckdb_sql(spark, name, which, request):
     assert_same(df, duck(tables), getattr(plans, f"{name}_SQL"))
 
 
+def test_unparsed_dates_are_reported(spark, sf001, scratch):
+    table = plans.derivative_load(spark, sf001, report=f"{scratch}/unparsed")
+    reported = spark.read.parquet(f"{scratch}/unparsed")
+    assert reported.count() == table.where("crawl_date is null").count() > 0
+
+
+def test_overview_takes_its_size_and_period(spark, sf001):
+    rows = plans.crawl_frequency(spark, sf001, n=3, start="2015-01-01", end="2016-12-31").collect()
+    assert len({r["domain"] for r in rows}) == 3
+    assert {r["bucket"].year for r in rows} <= {2015, 2016}
+
+
 def test_range_end_is_an_instant_unless_whole_day_asked(spark):
     from webloom.operators.collection import date_range_filter
     # Crawl times made up for the test.

@@ -2,7 +2,7 @@
 broadcast look-ups, partial per-group limits, and Python only where needed."""
 
 from webloom.operators.pages import derivative
-from webloom.plans import archive, collection, corpus, vectors
+from webloom.plans import archive, collection, corpus, topics, vectors
 from webloom.sources.tables import read_table
 
 
@@ -19,11 +19,17 @@ def test_top_domains_reads_one_column_and_takes_bounded_top_k(spark, sf001):
 
 def test_crawl_frequency_is_partially_aggregated_and_has_no_python(spark, sf001):
     plan = plan_of(collection.crawl_frequency(spark, sf001))
-    assert "partial_count" in plan
-    assert "BroadcastExchange" in plan
+    assert "partial_count" in plan and "TakeOrderedAndProject" in plan
+    assert plan.count("FileScan parquet") == 1 and "Join" not in plan
     assert "EvalPython" not in plan
 
 
+def test_tokens_are_computed_once_for_each_scan(spark, sf001):
+    for df in (topics.topic_vocabulary(spark, sf001), corpus.lemmatize_tokens(spark, sf001)):
+        plan = plan_of(df)
+        assert plan.count("ArrowEvalPython") <= plan.count("FileScan parquet") - plan.count("BroadcastExchange")
+
+
 def test_page_jobs_do_not_read_content_when_not_needed(spark, sf001):
     plan = plan_of(archive.archive_crawl_frequency(spark, sf001))
     scans = [ln for ln in plan.splitlines() if "FileScan parquet" in ln]

@@ -7,11 +7,9 @@ never count.
 Crawl frequency is one grouped pass: rows are pre-aggregated per (domain,
 period) with map-side partial aggregation, so a domain holding a large share
 of the rows costs one partial count per task, not a hot shuffle partition.
-On a large input the aggregate is checkpointed (it is read by three
-branches, and re-reading it is cheaper than re-scanning the input); the top-n
-domains (n rows, a bounded broadcast) select from it, and each domain's
-buckets are zero-filled between its own first and last bucket by a generated
-spine.
+Each domain's periods then form one row, as long as the time span at most, so
+the top n domains are n rows, which are filled with zeros between their own
+first and last bucket.
 """
 
 from __future__ import annotations
@@ -22,7 +20,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from webloom.functions.dates import parse_frequency, period_index, period_label
-from webloom.operators.sizing import materialize_if_large
 
 
 def _bound(value) -> Column:
@@ -97,29 +94,26 @@ def crawl_frequency(df: DataFrame, n: int = 10, freq: str = "1M", start=None, en
     step, unit = parse_frequency(freq)
     kept = date_range_filter(df, start, end).where(F.col("domain").isNotNull())
 
-    # The (domain, period) aggregate is small next to the input and feeds three
-    # branches (totals, chosen rows, extents); materialising it once means the
-    # input is scanned once instead of once per branch.
-    per_period = (kept.groupBy("domain", period_index(F.col("crawl_date"), unit).alias("idx"))
+    per_period = (kept.groupBy("domain", period_index(F.col("crawl_date"), unit).cast("long").alias("idx"))
                   .agg(F.count(F.lit(1)).alias("_rows"), *[F.count(src).alias(out) for out, src in counts.items()]))
-    per_period = materialize_if_large(per_period, kept)
-    totals = per_period.groupBy("domain").agg(F.sum("_rows").alias("_total"))
-    top = totals.orderBy(F.desc("_total"), F.asc("domain")).limit(n).select("domain")
-    chosen = per_period.join(F.broadcast(top), "domain").drop("_rows")
-
-    if step > 1:
-        anchor = F.min("idx").over(Window.partitionBy("domain"))
-        offset = (F.col("idx") - anchor) / step
+    top = (per_period.groupBy("domain")
+           .agg(F.sum("_rows").alias("_total"), F.min("idx").alias("_first"),
+                F.collect_list(F.struct("idx", *counts)).alias("_periods"))
+           .orderBy(F.desc("_total"), F.asc("domain")).limit(n))
+
+    def bucket(idx: Column) -> Column:
+        """First period of the bucket that a period falls into."""
+        offset = (idx - F.col("_first")) / step
         rounded = F.floor(offset) if unit in ("D", "H") else F.ceil(offset)
-        chosen = (chosen.withColumn("idx", (anchor + rounded * step).cast("long"))
-                  .groupBy("domain", "idx").agg(*[F.sum(c).alias(c) for c in counts]))
-
-    extent = chosen.groupBy("domain").agg(F.min("idx").alias("lo"), F.max("idx").alias("hi"))
-    spine = extent.select("domain", F.explode(F.sequence(F.col("lo").cast("long"), F.col("hi").cast("long"),
-                                                          F.lit(step).cast("long"))).alias("idx"))
-    filled = spine.join(chosen.withColumn("idx", F.col("idx").cast("long")), ["domain", "idx"], "left")
-    return filled.select("domain", period_label(F.col("idx"), unit).alias("bucket"),
-                         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts])
+        return (F.col("_first") + rounded * step).cast("long")
+
+    crawled = F.transform("_periods", lambda p: F.struct(bucket(p["idx"]).alias("idx"), *[p[c].alias(c) for c in counts]))
+    last = F.array_max(F.transform("_periods", lambda p: bucket(p["idx"])))
+    empty = F.transform(F.sequence(F.col("_first"), last, F.lit(step).cast("long")),
+                        lambda i: F.struct(i.alias("idx"), *[F.lit(0).cast("long").alias(c) for c in counts]))
+    filled = (top.select("domain", F.explode(F.concat(crawled, empty)).alias("p")).select("domain", "p.*")
+              .groupBy("domain", "idx").agg(*[F.sum(c).alias(c) for c in counts]))
+    return filled.select("domain", period_label(F.col("idx"), unit).alias("bucket"), *counts)
 
 
 def domain_totals(freq: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from webloom.operators import collection as ops
 from webloom.plans.sqlparts import ANALYSIS_SQL, MONTHLY_SQL, frequency_sql
-from webloom.session import ensure_utc
-from webloom.sources.derivatives import analysis_table, read_derivative
+from webloom.session import ensure_utc, run_dir
+from webloom.sources.derivatives import analysis_table, read_derivative, unparsed_dates
 from webloom.sources.tables import table_path
 
 RANGE_START = "2015-01-01 00:00:00"
@@ -27,10 +27,14 @@ def load_analysis(spark: SparkSession, tables: str) -> DataFrame:
     return analysis_table(read_derivative(spark, table_path(tables, "page_text"), file_type="parquet"))
 
 
-def derivative_load(spark: SparkSession, tables: str) -> DataFrame:
+def derivative_load(spark: SparkSession, tables: str, report: str | None = None) -> DataFrame:
     """Derivative as an analysis table: crawl_date parsed per row plus the
-    original text, other columns as stored."""
-    return load_analysis(spark, tables)
+    original text, other columns as stored. The folder ``report`` (a new one in
+    the shared folder, if not given) gets the rows whose date does not parse."""
+    table = load_analysis(spark, tables)
+    (unparsed_dates(table).select("crawl_date_text", "domain", "url")
+     .write.mode("errorifexists").parquet(report or run_dir(spark, "unparsed-dates")))
+    return table
 
 
 derivative_load_SQL = f"SELECT ts AS crawl_date, crawl_date_text, domain, url, content, language FROM {ANALYSIS_SQL}"
@@ -108,9 +112,10 @@ def _frequency(spark: SparkSession, tables: str, freq: str, counts=None) -> Data
     return ops.crawl_frequency(load_analysis(spark, tables), n=10, freq=freq, counts=counts)
 
 
-def crawl_frequency(spark: SparkSession, tables: str) -> DataFrame:
-    """Monthly zero-filled crawl counts of the top 10 domains (the overview)."""
-    return _frequency(spark, tables, "1M")
+def crawl_frequency(spark: SparkSession, tables: str, n: int = 10, freq: str = "1M", start=None, end=None) -> DataFrame:
+    """Zero-filled crawl counts of the top ``n`` domains (the overview), by
+    month unless ``freq`` says otherwise, between ``start`` and ``end``."""
+    return ops.crawl_frequency(load_analysis(spark, tables), n=n, freq=freq, start=start, end=end)
 
 
 crawl_frequency_SQL = MONTHLY_SQL
