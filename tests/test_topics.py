@@ -4,7 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, duck
+from webloom.operators.pages import derivative
 from webloom.plans import topics as plans
+from webloom.session import join_path
+from webloom.sinks.derivative import write_derivative
+from webloom.sources.tables import read_table
 
 SQL_JOBS = ["topic_texts", "topic_vocabulary", "topic_bag_of_words", "word_frequencies"]
 
@@ -39,6 +43,22 @@ def test_document_topics_sum_to_one(spark, sf001):
     assert all(abs(r["s"] - 1) < 1e-6 and r["n"] == 5 for r in sums)
 
 
+def test_topics_of_archived_pages_and_their_saved_model(spark, sf001, scratch):
+    pages = derivative(read_table(spark, sf001, "captures"), mode=1, with_language=True)
+    write_derivative(pages, join_path(scratch, "page_text.parquet"), file_type="parquet")
+    for name in ("lexicon", "stop_terms"):
+        read_table(spark, sf001, name).write.parquet(join_path(scratch, f"{name}.parquet"))
+    saved = join_path(scratch, "model")
+    model, featured, vocab = plans.fit_topics(spark, scratch, k=3, save_to=saved)
+    assert plans.topic_terms(model, vocab, 5).count() == 15
+    bag = spark.read.parquet(join_path(saved, "corpus"))
+    assert bag.agg(F.sum("cnt")).first()[0] == vocab.agg(F.sum("coll_freq")).first()[0]
+    fresh = {(r["url"], r["crawl_date"]): r["d"] for r in plans.topic_mixtures(model, featured).collect()}
+    mixed = plans.document_topics(spark, scratch, saved=saved).collect()
+    assert len(mixed) == 3 * len(fresh) > 0
+    assert all(abs(fresh[r["url"], r["crawl_date"]][r["topic"]] - r["share"]) < 0.05 for r in mixed)
+
+
 def test_topic_relevance_and_distance_laws(spark, sf001):
     rel = plans.topic_relevance(spark, sf001).collect()
     shares = {r["topic"]: r["topic_share"] for r in rel}

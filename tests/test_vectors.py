@@ -106,6 +106,19 @@ def test_word2vec_grid_vocabulary_and_sizes(spark, sf001):
         assert one.where(F.exists("vector", lambda x: F.isnan(x) | (F.abs(x) == float("inf")))).count() == 0
 
 
+def test_training_is_dealt_over_tasks(spark):
+    # Sentences made up for the test: 1,600 tokens, 250 to a task.
+    words = ["red", "green", "blue", "grey"]
+    sents = spark.createDataFrame([(words[i % 4:] + words[:i % 4],) for i in range(400)], "tokens array<string>")
+    tracker = spark.sparkContext.statusTracker()
+    before = set(tracker.getJobIdsForGroup(None))
+    got = plans.train_grid(sents, sizes=(8,), windows=(2,), tokens_per_task=250).collect()
+    jobs = [tracker.getJobInfo(j) for j in set(tracker.getJobIdsForGroup(None)) - before]
+    stages = [tracker.getStageInfo(s) for j in jobs if j for s in j.stageIds]
+    assert 7 in {s.numTasks for s in stages if s}
+    assert {r["word"] for r in got} == set(words) and all(np.isfinite(r["vector"]).all() for r in got)
+
+
 def test_random_word_is_reproducible(spark, sf001):
     a = plans.random_word(spark, sf001).collect()
     b = plans.random_word(spark, sf001).collect()

@@ -39,16 +39,18 @@ QUARANTINE_REASONS = ("no_status", "bad_date", "no_host", "no_content")
 
 
 def quarantine(captures: DataFrame) -> DataFrame:
-    """One row per (capture_id, reason) of a response record: file_id too."""
-    responses = captures.where(F.col("record_type") == "response").dropDuplicates(["capture_id"])
+    """One row per (capture_id, reason) of a response record: file_id too.
+    Reasons are found before re-delivered records are dropped, so that their
+    content is not shuffled."""
     reasons = F.array(
         F.when(F.col("http_status").isNull(), F.lit("no_status")),
         F.when(parse_record_date("crawl_date").isNull(), F.lit("bad_date")),
         F.when(url_host("url").isNull(), F.lit("no_host")),
         F.when(F.col("content").isNull() | (F.col("content") == ""), F.lit("no_content")),
     )
-    return (responses.select("capture_id", "file_id", F.explode(F.filter(reasons, lambda r: r.isNotNull()))
-                             .alias("reason")))
+    return (captures.where(F.col("record_type") == "response")
+            .select("capture_id", "file_id", F.array_compact(reasons).alias("reasons")).dropDuplicates(["capture_id"])
+            .select("capture_id", "file_id", F.explode("reasons").alias("reason")))
 
 
 def quarantine_per_file(quarantined: DataFrame) -> DataFrame:

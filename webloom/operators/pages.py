@@ -60,8 +60,9 @@ def page_filter_counts(captures: DataFrame) -> DataFrame:
                  F.count(F.when(~is_page() | is_page().isNull(), 1)).alias("dropped")))
 
 
-def derivative(captures: DataFrame, mode: int = 0, with_ids: bool = False) -> DataFrame:
-    """Text derivative rows: crawl_date (14 digits), domain, url, content.
+def derivative(captures: DataFrame, mode: int = 0, with_ids: bool = False, with_language: bool = False) -> DataFrame:
+    """Text derivative rows: crawl_date (14 digits), domain, url, content, and
+    on request language (from ``<html lang>``), by which topic jobs pick pages.
 
     ``mode`` 0 keeps header text, 1 drops the header block, 2 also drops
     boilerplate (:mod:`webloom.operators.boilerplate`). Text is extracted
@@ -82,13 +83,15 @@ def derivative(captures: DataFrame, mode: int = 0, with_ids: bool = False) -> Da
         url_host("url").alias("domain"),
         "url",
         F.col("_text").alias("content"),
+        *([html_language("content").alias("language")] if with_language else []),
     ).dropDuplicates(["capture_id"])
     return rows if with_ids else rows.drop("capture_id", "file_id")
 
 
-def page_times(captures: DataFrame) -> DataFrame:
-    """Pages with domain and record time, NULL domains or times dropped."""
-    return (html_pages(captures)
+def page_times(captures: DataFrame, once: bool = True) -> DataFrame:
+    """Pages with domain and record time, NULL domains or times dropped. With
+    ``once=False`` re-delivered copies stay, for results they cannot change."""
+    return ((html_pages(captures) if once else captures.where(is_page()))
             .select(url_host("url").alias("domain"), parse_record_date("crawl_date").alias("crawl_date"),
                     "url")
             .where(F.col("domain").isNotNull() & F.col("crawl_date").isNotNull()))

@@ -58,9 +58,12 @@ def lookup_tokens(df: DataFrame, keys: list[str], tokens: str, table: DataFrame,
     Returns ``keys`` plus ``out``: the mapped tokens in their original order.
     """
     table = bounded(table)
-    exploded = df.select(*keys, F.posexplode(F.col(tokens)).alias("_pos", "token"))
-    sentinel = df.select(*keys, F.lit(-1).alias("_pos"), F.lit(None).cast("string").alias("token"))
-    joined = exploded.union(sentinel).join(table, "token", "left")
+    sentinel = F.array(F.struct(F.lit(-1).alias("_pos"), F.lit(None).cast("string").alias("token")))
+    listed = F.transform(F.col(tokens), lambda t, i: F.struct(i.alias("_pos"), t.alias("token")))
+    # Outer, as Spark would otherwise compute the tokens a second time to test that there are any.
+    exploded = (df.select(*keys, F.explode_outer(F.concat(sentinel, F.coalesce(listed, F.array()))).alias("_at"))
+                .select(*keys, "_at._pos", "_at.token"))
+    joined = exploded.join(table, "token", "left")
     mapped = value(F.col("token"), joined)
     entry = F.when(F.col("_pos") >= 0, F.when(mapped.isNotNull(), F.struct(F.col("_pos"), mapped.alias("v"))))
     grouped = joined.groupBy(*keys).agg(F.array_sort(F.collect_list(entry)).alias("_items"))

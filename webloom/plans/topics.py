@@ -15,7 +15,7 @@ a fixed seed and the document concentration estimated from the data.
 from __future__ import annotations
 
 
-from pyspark.ml.clustering import LDA
+from pyspark.ml.clustering import LDA, LocalLDAModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,7 +25,7 @@ from webloom.functions.text import plain_tokens
 from webloom.operators.sizing import bounded, spread
 from webloom.operators.text import TOPIC_POS, clean_terms, drop_terms
 from webloom.plans.sqlparts import PLAIN_TOKENS_SQL, STOP_SQL
-from webloom.session import join_path, run_dir
+from webloom.session import join_path, run_dir, shared_dir
 from webloom.sources.tables import read_table
 
 DOC_KEYS = ("url", "crawl_date")
@@ -40,8 +40,8 @@ def english_rows(page_text: DataFrame, dedupe: bool = True) -> DataFrame:
     return rows.distinct() if dedupe else rows
 
 
-def _row_tokens(spark: SparkSession, tables: str, dedupe: bool = True) -> DataFrame:
-    rows = spread(english_rows(read_table(spark, tables, "page_text"), dedupe))
+def _row_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    rows = english_rows(read_table(spark, tables, "page_text"))
     rows = rows.select("url", "crawl_date", F.sha2(F.to_json(F.struct(*rows.columns)), 256).alias("row_key"),
                        plain_tokens(F.col("content")).alias("tokens"))
     return drop_terms(rows, "tokens", clean_terms(read_table(spark, tables, "stop_terms")), keys=("row_key",))
@@ -52,8 +52,10 @@ def _long_tokens(spark: SparkSession, tables: str) -> DataFrame:
     (the lemma of a token whose word class is allowed)."""
     lexicon = bounded(read_table(spark, tables, "lexicon").where(F.col("pos").isin(*TOPIC_POS))
                       .select(F.col("token").alias("raw"), "lemma"))
+    # Outer, as Spark would otherwise compute the tokens a second time to test
+    # that there are any; the join drops the null token of a row without tokens.
     exploded = _row_tokens(spark, tables).select("url", "crawl_date", "row_key",
-                                                 F.posexplode("tokens").alias("pos", "raw"))
+                                                 F.posexplode_outer("tokens").alias("pos", "raw"))
     return exploded.join(lexicon, "raw").select("url", "crawl_date", "row_key", "pos",
                                                 F.coalesce("lemma", "raw").alias("token"))
 
@@ -84,7 +86,8 @@ def topic_vocabulary(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def topic_bag_of_words(spark: SparkSession, tables: str) -> DataFrame:
-    counts = _doc_counts(spark, tables)
+    shared_dir(spark)
+    counts = _doc_counts(spark, tables).checkpoint()
     vocab = bounded(vocabulary(counts).select("token", "token_id"))
     return counts.join(vocab, "token").select("url", "crawl_date", "token_id", "cnt")
 
@@ -93,7 +96,7 @@ def word_frequencies(spark: SparkSession, tables: str, n: int = 100) -> DataFram
     """The n most frequent non-stop tokens of the English rows (repeats count)."""
     page_text = read_table(spark, tables, "page_text")
     rows = spread(english_rows(page_text, dedupe=False)).select(plain_tokens(F.col("content")).alias("tokens"))
-    tokens = rows.select(F.explode("tokens").alias("token"))
+    tokens = rows.select(F.explode_outer("tokens").alias("token")).where(F.col("token").isNotNull())
     stops = bounded(clean_terms(read_table(spark, tables, "stop_terms")).withColumnRenamed("term", "token"))
     counts = tokens.join(stops, "token", "left_anti").groupBy("token").agg(F.count(F.lit(1)).alias("occurrences"))
     top = counts.orderBy(F.desc("occurrences"), F.asc("token")).limit(n)
@@ -116,27 +119,46 @@ def topic_corpus(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame
     return docs, vocab
 
 
+def _featured(docs: DataFrame, vocab: DataFrame) -> DataFrame:
+    """Documents with ``features``, their counts of the vocabulary's tokens."""
+    words = [r["token"] for r in vocab.orderBy("token_id").collect()]
+    return CountVectorizerModel.from_vocabulary(words or ["_"], inputCol="tokens", outputCol="features").transform(docs)
+
+
 def fit_topics(spark: SparkSession, tables: str, k: int = 5, seed: int = 100, save_to: str | None = None):
-    """Fit LDA; returns (model, documents with features, vocabulary)."""
+    """Fit LDA; returns (model, documents with features, vocabulary). With
+    ``save_to`` the model, its documents, their bag of words and the vocabulary
+    are stored in that folder, for ``load_topics``."""
     if not 2 <= k <= 25:
         raise ValueError("k must lie between 2 and 25")
     docs, vocab = topic_corpus(spark, tables)
     vocab = vocab.checkpoint()
-    words = [r["token"] for r in vocab.orderBy("token_id").collect()]
-    vectorizer = CountVectorizerModel.from_vocabulary(words or ["_"], inputCol="tokens", outputCol="features")
-    featured = vectorizer.transform(docs).checkpoint()
+    featured = _featured(docs, vocab).checkpoint()
     lda = LDA(k=k, seed=seed, optimizer="online", optimizeDocConcentration=True,
               subsamplingRate=SUBSAMPLING_RATE, maxIter=LDA_STEPS)
     model = lda.fit(featured)
     if save_to:
         featured.select("url", "crawl_date", "tokens").write.parquet(join_path(save_to, "texts"))
-        bow = featured.select("url", "crawl_date", vector_to_array("features").alias("counts"))
-        bow.write.parquet(join_path(save_to, "corpus"))
+        counts = (featured.select("url", "crawl_date", F.explode("tokens").alias("token"))
+                  .groupBy("url", "crawl_date", "token").agg(F.count(F.lit(1)).alias("cnt")))
+        (counts.join(bounded(vocab.select("token", "token_id")), "token").select("url", "crawl_date", "token_id", "cnt")
+         .write.parquet(join_path(save_to, "corpus")))
         vocab.write.parquet(join_path(save_to, "vocabulary"))
         model.write().save(join_path(save_to, "model"))
     return model, featured, vocab
 
 
+def load_topics(spark: SparkSession, path: str):
+    """A topic model saved by ``fit_topics``, in the form that it returns."""
+    vocab = spark.read.parquet(join_path(path, "vocabulary"))
+    docs = spark.read.parquet(join_path(path, "texts"))
+    return LocalLDAModel.load(join_path(path, "model")), _featured(docs, vocab), vocab
+
+
+def _topics(spark: SparkSession, tables: str, k: int, saved: str | None):
+    return load_topics(spark, saved) if saved else fit_topics(spark, tables, k=k)
+
+
 def topic_terms(model, vocab: DataFrame, terms: int) -> DataFrame:
     """topic, term_rank, token, weight (the token's probability in the topic)."""
     described = model.describeTopics(terms)
@@ -155,9 +177,10 @@ def lda_topics(spark: SparkSession, tables: str, k: int = 5, name: str = "lda_k5
     return topic_terms(model, vocab, 15)
 
 
-def document_topics(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
-    """url, crawl_date, topic, share: each document's topic mixture."""
-    model, featured, _ = fit_topics(spark, tables, k=k)
+def document_topics(spark: SparkSession, tables: str, k: int = 5, saved: str | None = None) -> DataFrame:
+    """url, crawl_date, topic, share: each document's topic mixture, under a
+    new model of ``k`` topics or the one in the folder ``saved``."""
+    model, featured, _ = _topics(spark, tables, k, saved)
     return topic_mixtures(model, featured).select("url", "crawl_date", F.posexplode("d").alias("topic", "share")) \
         .select("url", "crawl_date", F.col("topic").cast("int"), "share")
 
@@ -177,10 +200,11 @@ def _topic_word_probs(model, vocab: DataFrame) -> DataFrame:
     return topic_terms(model, vocab, size).select("topic", "token", F.col("weight").alias("p"))
 
 
-def topic_relevance(spark: SparkSession, tables: str, k: int = 5, lam: float = 0.6, top: int = 30) -> DataFrame:
+def topic_relevance(spark: SparkSession, tables: str, k: int = 5, lam: float = 0.6, top: int = 30,
+                    saved: str | None = None) -> DataFrame:
     """Top tokens per topic by relevance lam*ln(p_wt) + (1-lam)*ln(p_wt/p_w)
     (Sievert and Shirley 2014), with the topic's share of all tokens."""
-    model, featured, vocab = fit_topics(spark, tables, k=k)
+    model, featured, vocab = _topics(spark, tables, k, saved)
     total = vocab.agg(F.sum("coll_freq")).first()[0] or 0
     p_w = vocab.select("token", (F.col("coll_freq") / F.lit(total)).alias("p_w"))
     probs = _topic_word_probs(model, vocab).join(bounded(p_w), "token")
@@ -195,9 +219,9 @@ def topic_relevance(spark: SparkSession, tables: str, k: int = 5, lam: float = 0
     return best.join(F.broadcast(shares), "topic").select("topic", "rank", "token", "relevance", "topic_share")
 
 
-def topic_distance(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
+def topic_distance(spark: SparkSession, tables: str, k: int = 5, saved: str | None = None) -> DataFrame:
     """Jensen-Shannon divergence (natural log) between every pair of topics."""
-    model, _, vocab = fit_topics(spark, tables, k=k)
+    model, _, vocab = _topics(spark, tables, k, saved)
     probs = _topic_word_probs(model, vocab)
     a = probs.select(F.col("topic").alias("topic_a"), "token", F.col("p").alias("pa"))
     b = probs.select(F.col("topic").alias("topic_b"), "token", F.col("p").alias("pb"))

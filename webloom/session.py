@@ -7,7 +7,6 @@ named plan before it builds a query.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -88,7 +87,3 @@ def local_path(path: str) -> str:
 
 def is_local_path(path: str) -> bool:
     return "://" not in path or path.startswith("file:")
-
-
-def env_flag(name: str) -> bool:
-    return os.environ.get(name, "").lower() in ("1", "true", "yes")
