@@ -63,7 +63,9 @@ class ByteBpe:
     belongs to the next word. So a text's ids are those of such words in order.
     """
 
-    MOST = 600_000
+    # Words remembered, and characters split into words at a time: a word costs
+    # far more memory than its text.
+    MOST, AT_ONCE = 600_000, 1 << 20
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
@@ -77,6 +79,11 @@ class ByteBpe:
         self.bytes_of = {i: bytes(map(back.__getitem__, token)) for token, i in vocab.items()}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
+        ends = np.cumsum([len(t) for t in texts], dtype=np.int64)
+        cuts = [0, *(np.flatnonzero(np.diff(ends // self.AT_ONCE)) + 1).tolist(), len(texts)]
+        return [ids for a, b in zip(cuts, cuts[1:]) for ids in self._encode(texts[a:b])]
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
         words = [self.split(t) for t in texts]
         if len(self.known) > self.MOST:
             self.known.clear()
