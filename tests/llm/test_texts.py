@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 
+from webloom.llm import repeats
 from webloom.llm.credentials import RULES, redacted, scan
 from webloom.llm.repeats import without_repeats
 from webloom.llm.similarity import near_copies
@@ -38,8 +39,9 @@ def words_of(text):
     return [w for w in re.split(r"[\x20\x09-\x0D]+", text or "") if w]
 
 
-@pytest.mark.parametrize("length", [3, 20])
-def test_repeats_match_brute_force(spark, length):
+@pytest.mark.parametrize("length, chars_per_part", [(3, 5_000), (20, 5_000), (20, repeats.CHARS_PER_PART)])
+def test_repeats_match_brute_force(spark, monkeypatch, length, chars_per_part):
+    monkeypatch.setattr(repeats, "CHARS_PER_PART", chars_per_part)
     rows, seen, want = corpus(), set(), {}
     for doc, text, *_ in sorted(rows, key=lambda r: r[0]):
         words = words_of(text)

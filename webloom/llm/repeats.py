@@ -36,7 +36,8 @@ CHARS_PER_PART = 24_000_000
 
 KEYS = "part int, known boolean, doc array<bigint>, page array<int>, n array<int>, at array<smallint>, h array<bigint>"
 SHORT_KEYS = KEYS.replace("h array<bigint>", "h array<int>")
-PLACES = "doc_id bigint, at array<int>"
+RUNS = "to int, doc array<bigint>, start array<int>, size array<int>"
+PLACES = "doc_id bigint, starts array<int>, stops array<int>"
 
 
 def _lists(sizes: np.ndarray, values: np.ndarray) -> pa.ListArray:
@@ -65,10 +66,43 @@ def _unpack(keys: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.repeat(flat["doc"], flat["n"]), at, flat["h"]
 
 
-def _places(doc: np.ndarray, at: np.ndarray) -> pa.Table:
-    """One row per run of equal documents, with the positions in it."""
-    runs = np.flatnonzero(np.append(True, doc[1:] != doc[:-1])) if len(doc) else np.empty(0, np.int64)
-    return pa.table({"doc_id": pa.array(doc[runs]), "at": _lists(np.diff(np.append(runs, len(doc))), at.astype(np.int32))})
+def _starts(*changed: np.ndarray) -> np.ndarray:
+    """First index of every run, given where a value differs from the one before it."""
+    return np.flatnonzero(np.append(True, np.logical_or.reduce(changed)))
+
+
+def _places(doc: np.ndarray, at: np.ndarray, parts: int) -> pa.Table:
+    """Runs of adjoining positions. Documents are dealt over ``parts`` rows, so
+    that the rows sent don't grow with the parts that a document's keys reached."""
+    if not len(doc):
+        return pa.table({"to": pa.array([], pa.int32()), "doc": pa.array([], pa.list_(pa.int64())),
+                         "start": pa.array([], pa.list_(pa.int32())), "size": pa.array([], pa.list_(pa.int32()))})
+    order = np.lexsort((at, doc))
+    doc, at = doc[order], at[order]
+    runs = _starts(doc[1:] != doc[:-1], at[1:] != at[:-1] + 1)
+    size, doc, at = np.diff(np.append(runs, len(doc))), doc[runs], at[runs]
+    to = part_of(mix(doc.view(np.uint64)), parts)
+    order = np.argsort(to, kind="stable")
+    to = to[order]
+    rows = _starts(to[1:] != to[:-1])
+    counts = np.diff(np.append(rows, len(to)))
+    return pa.table({"to": pa.array(to[rows].astype(np.int32)), "doc": _lists(counts, doc[order]),
+                     "start": _lists(counts, at[order].astype(np.int32)), "size": _lists(counts, size[order].astype(np.int32))})
+
+
+def _by_document(places: pa.Table) -> pa.Table:
+    """One row per document: its runs of positions in order, adjoining ones merged."""
+    doc, start, size = (places[c].combine_chunks().flatten().to_numpy(zero_copy_only=False) for c in ("doc", "start", "size"))
+    order = np.lexsort((start, doc))
+    doc, start, stop = doc[order], start[order], (start + size)[order]
+    # runs can overlap; documents laid end to end let one running maximum find where the runs so far stop
+    line = np.cumsum(np.append(False, doc[1:] != doc[:-1])) << 32
+    reach = np.maximum.accumulate(stop + line)
+    runs = _starts((start + line)[1:] > reach[:-1])
+    doc, start, stop = doc[runs], start[runs], (reach - line)[np.append(runs[1:], len(doc)) - 1]
+    rows = _starts(doc[1:] != doc[:-1])
+    counts = np.diff(np.append(rows, len(doc)))
+    return pa.table({"doc_id": pa.array(doc[rows]), "starts": _lists(counts, start), "stops": _lists(counts, stop.astype(np.int32))})
 
 
 def _smallest_inside(words: np.ndarray, inner: int, outer: int) -> np.ndarray:
@@ -95,7 +129,7 @@ def _in_chunks(batches: Iterator[pa.RecordBatch], keys_of) -> Iterator[tuple[np.
                 *(np.concatenate([x[i] for x in held]) for i in (1, 2, 3)))
 
     for batch in batches:
-        columns = [batch["doc_id"], batch["text"].cast(pa.binary()), *([batch["at"]] if "at" in batch.schema.names else [])]
+        columns = [batch["doc_id"], batch["text"].cast(pa.binary()), *(batch[c] for c in ("starts", "stops") if c in batch.schema.names)]
         for i in range(batch.num_rows):
             doc, *row = (c[i] for c in columns)
             at, h, deal = keys_of(*row)
@@ -130,8 +164,8 @@ def _probes(block: int, parts: int):
     return probes
 
 
-def _hits(keys: pa.Table) -> pa.Table:
-    """Probes that hit a reference block other than themselves."""
+def _hits(keys: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Document and position of probes that hit a reference block other than themselves."""
     doc, at, _ = _unpack(keys.filter(pc.field("known")))
     probe_doc, probe_at, h = _unpack(keys.filter(~pc.field("known")))
     value, anchor = h.view(np.uint32) >> np.uint32(1), (h & 1).astype(bool)
@@ -140,20 +174,20 @@ def _hits(keys: pa.Table) -> pa.Table:
     starts = np.flatnonzero(np.append(True, value[1:] != value[:-1])) if len(value) else np.empty(0, np.int64)
     sizes = np.diff(np.append(starts, len(value)))
     repeated = (sizes > 1) & np.logical_or.reduceat(anchor[order], starts) if len(starts) else np.empty(0, bool)
-    hit = np.sort(order[np.repeat(repeated, sizes)])
-    return _places(np.concatenate([doc, probe_doc[hit]]), np.concatenate([at, probe_at[hit]]))
+    hit = order[np.repeat(repeated, sizes)]
+    return np.concatenate([doc, probe_doc[hit]]), np.concatenate([at, probe_at[hit]])
 
 
 def _candidates(length: int, block: int, parts: int):
     """Full-length windows that hold a hit, by hash; copies within a chunk are
     settled at once."""
-    def keys_of(text, hits):
+    def keys_of(text, starts, stops):
         words = word_hashes(text.as_py())
         n = len(words) - length + 1
         if n <= 0:
             return np.empty(0, np.int64), words[:0], words[:0]
-        hits = hits.values.to_numpy()
-        edge = np.bincount(np.maximum(hits - (length - block), 0), minlength=n + length) - np.bincount(hits + 1, minlength=n + length)[:n + length]
+        starts, stops = starts.values.to_numpy(), stops.values.to_numpy()
+        edge = np.bincount(np.maximum(starts - (length - block), 0), minlength=n + length) - np.bincount(stops, minlength=n + length)
         at = np.flatnonzero(np.cumsum(edge)[:n] > 0)
         return at, windows(words, length)[at], _smallest_inside(words, (block + 1) // 2, length)[at]
 
@@ -168,14 +202,14 @@ def _candidates(length: int, block: int, parts: int):
     return candidates
 
 
-def _later(keys: pa.Table) -> pa.Table:
-    """Windows whose words also start earlier."""
+def _later(keys: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Document and position of windows whose words also start earlier."""
     doc, at, _ = _unpack(keys.filter(pc.field("known")))
     own_doc, own_at, h = _unpack(keys.filter(~pc.field("known")))
     order = np.lexsort((own_at, own_doc, h))
     ranked = h[order]
-    later = np.sort(order[1:][ranked[1:] == ranked[:-1]])
-    return _places(np.concatenate([doc, own_doc[later]]), np.concatenate([at, own_at[later]]))
+    later = order[1:][ranked[1:] == ranked[:-1]]
+    return np.concatenate([doc, own_doc[later]]), np.concatenate([at, own_at[later]])
 
 
 def _cut(length: int):
@@ -185,13 +219,13 @@ def _cut(length: int):
     def cut(batches):
         for batch in batches:
             out = {c: [] for c in ("doc_id", "n_words", "n_removed", "starts", "ends", "text")}
-            for doc, text, at in zip(batch["doc_id"].to_pylist(), batch["text"].cast(pa.binary()), batch["at"]):
+            for doc, text, first, stop in zip(batch["doc_id"].to_pylist(), batch["text"].cast(pa.binary()), batch["starts"], batch["stops"]):
                 text = text.as_py()
                 n, starts, ends, removed = len(text.split()), [], [], 0
-                if at.is_valid:
-                    at = np.unique(at.values.to_numpy())
-                    gap = np.flatnonzero(at[1:] > at[:-1] + length)
-                    starts, ends = at[np.append(0, gap + 1)], at[np.append(gap, len(at) - 1)] + length
+                if first.is_valid:
+                    first, end = first.values.to_numpy(), stop.values.to_numpy() + (length - 1)
+                    gap = np.flatnonzero(first[1:] > end[:-1])
+                    starts, ends = first[np.append(0, gap + 1)], end[np.append(gap, len(end) - 1)]
                     removed, words, end, kept = int((ends - starts).sum()), spaced.findall(text), 0, []
                     for a, b in zip(starts.tolist(), ends.tolist()):
                         kept += words[end:a]
@@ -228,15 +262,14 @@ def without_repeats(docs: DataFrame, length: int = 20, id_col: str = "doc_id", t
             .withColumn("doc_id", F.coalesce("doc_id", F.lit(-2**63))))
     parts = parts_for(rows, CHARS_PER_PART)
 
-    def gathered(places):
-        return places.groupBy("doc_id").agg(F.flatten(F.collect_list("at")).alias("at")).hint("shuffle_hash")
+    def gathered(keys, found):
+        places = keys.groupBy("part").applyInArrow(lambda table: _places(*found(table), parts), RUNS)
+        return places.groupBy("to").applyInArrow(_by_document, PLACES).hint("shuffle_hash")
 
-    hits = (rows.select("doc_id", "text").mapInArrow(_probes(block, parts), SHORT_KEYS)
-            .groupBy("part").applyInArrow(_hits, PLACES))
-    later = (rows.join(gathered(hits), "doc_id").mapInArrow(_candidates(length, block, parts), KEYS)
-             .groupBy("part").applyInArrow(_later, PLACES))
+    hits = gathered(rows.select("doc_id", "text").mapInArrow(_probes(block, parts), SHORT_KEYS), _hits)
+    later = gathered(rows.join(hits, "doc_id").mapInArrow(_candidates(length, block, parts), KEYS), _later)
     result = StructType.fromDDL("doc_id bigint, n_words bigint, n_removed bigint, starts array<int>, ends array<int>, text string")
-    out = rows.join(gathered(later), "doc_id", "left").mapInArrow(_cut(length), result.add("rest", rows.schema["rest"].dataType))
+    out = rows.join(later, "doc_id", "left").mapInArrow(_cut(length), result.add("rest", rows.schema["rest"].dataType))
     return out.withColumn("doc_id", F.nullif("doc_id", F.lit(-2**63)))
 
 
