@@ -1,10 +1,12 @@
 import os
+import re
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, duck, rows_of_spark
 from webloom import fs
+from webloom.operators.pages import derivative
 from webloom.plans.sqlparts import PAGES_SQL, host_sql, record_date_sql
 from webloom.plans import project, resume
 from webloom.session import join_path
@@ -104,7 +106,19 @@ def test_stream_restart_counts_each_record_once(spark, sf001, scratch):
 def test_stream_with_dedupe_horizon_counts_each_record_once(spark, sf001, scratch):
     src, out = os.path.join(scratch, "incoming"), os.path.join(scratch, "out")
     for _ in _arrivals(spark, sf001, src):
-        query = streams.start_frequency_stream(spark, src, os.path.join(out, "updates"), os.path.join(out, "ckpt"),
-                                               dedupe_horizon="30 days")
+        query = streams.start_frequency_stream(spark, src, os.path.join(out, "counts"), os.path.join(out, "ckpt"),
+                                               dedupe_horizon="30 days", merge_every=2)
         query.awaitTermination()
-    assert_same(streams.current_counts(spark, os.path.join(out, "updates")), duck(sf001), STREAM_COUNTS_SQL)
+    counts = streams.current_counts(spark, os.path.join(out, "counts"))
+    assert_same(counts, duck(sf001), STREAM_COUNTS_SQL)
+    # Updates up to the last merged table are no longer read.
+    last = max(int(name.removeprefix("batch=")) for name in fs.child_names(spark, os.path.join(out, "counts", "merged")))
+    assert last >= 1 and re.search(rf"PartitionFilters: \[[^]]*batch#\d+L > {last}\)", counts._jdf.queryExecution().toString())
+
+
+def test_stream_derivative_keeps_main_text(spark, sf001, scratch):
+    src = os.path.join(scratch, "incoming")
+    read_table(spark, sf001, "captures").write.parquet(os.path.join(src, "arrival=1"))
+    got = streams.run_derivative_stream(spark, src, os.path.join(scratch, "out"), mode=2)
+    want = derivative(read_table(spark, sf001, "captures"), mode=2)
+    assert rows_of_spark(got.drop("capture_id")) == rows_of_spark(want)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from webloom.functions.dates import parse_crawl_date, parse_record_date, to_14_digits
 from webloom.functions.html import absolute_links, html_language, page_text
 from webloom.functions.urls import url_host
+from webloom.operators.boilerplate import main_text
 from webloom.operators.sizing import spread
 
 HTML_TYPES = ("text/html", "application/xhtml+xml")
@@ -60,6 +61,14 @@ def page_filter_counts(captures: DataFrame) -> DataFrame:
                  F.count(F.when(~is_page() | is_page().isNull(), 1)).alias("dropped")))
 
 
+def with_text(pages: DataFrame, mode: int) -> DataFrame:
+    """Add ``_text``, the text of each page's content in one of the text modes
+    of :func:`derivative`. Works on streams too."""
+    if mode not in (0, 1, 2):
+        raise ValueError("text mode must be 0, 1 or 2")
+    return main_text(pages, out="_text") if mode == 2 else pages.withColumn("_text", page_text("content", mode))
+
+
 def derivative(captures: DataFrame, mode: int = 0, with_ids: bool = False, with_language: bool = False) -> DataFrame:
     """Text derivative rows: crawl_date (14 digits), domain, url, content, and
     on request language (from ``<html lang>``), by which topic jobs pick pages.
@@ -69,15 +78,7 @@ def derivative(captures: DataFrame, mode: int = 0, with_ids: bool = False, with_
     before re-delivered copies are dropped, so the de-duplication shuffle
     carries the extracted text rather than the raw HTML.
     """
-    if mode not in (0, 1, 2):
-        raise ValueError("text mode must be 0, 1 or 2")
-    candidates = spread(captures.where(is_page()))
-    if mode == 2:
-        from webloom.operators.boilerplate import main_text
-        candidates = main_text(candidates, out="_text")
-    else:
-        candidates = candidates.withColumn("_text", page_text("content", mode))
-    rows = candidates.select(
+    rows = with_text(spread(captures.where(is_page())), mode).select(
         "capture_id", "file_id",
         to_14_digits(parse_record_date("crawl_date")).alias("crawl_date"),
         url_host("url").alias("domain"),
