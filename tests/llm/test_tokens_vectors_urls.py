@@ -2,8 +2,10 @@
 
 import os
 import random
+import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -40,14 +42,29 @@ def test_pieces_hold_the_tokenizers_ids_and_fill_sequences(spark):
     rows = packing.pack(packing.token_pieces(spark.createDataFrame(list(enumerate(ODD)), "doc_id bigint, text string"), definition, length=64), 64).collect()
     for i, text in enumerate(ODD):
         assert sum(r["length"] for r in rows if r["doc_id"] == i) == len(tokenizer.encode(text or "", add_special_tokens=False).ids) + 1
+        pieces = sorted((r["start"], r["ids"]) for r in rows if r["doc_id"] == i)
+        assert [t for _, ids in pieces for t in ids] == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
     sequences = {}
     for r in rows:
+        assert len(r["ids"]) == r["length"]
         sequences.setdefault(r["sequence_id"], []).append((r["offset"], r["length"]))
     for places in sequences.values():
         ends = np.cumsum([n for _, n in sorted(places)])
         assert [at for at, _ in sorted(places)] == [0, *ends[:-1]] and ends[-1] <= 64
 
 
+def test_repeated_pieces_keep_their_own_ids(spark):
+    rows = [(1, 0, 0, 2, [5, 6]), (1, 0, 0, 2, [7, 8]), (None, 0, 0, 1, [9])]
+    packed = packing.pack(spark.createDataFrame(rows, packing.PIECES), 4).collect()
+    assert sorted(r["ids"] for r in packed) == [[5, 6], [7, 8], [9]]
+    assert len({(r["sequence_id"], r["offset"]) for r in packed}) == 3
+
+
+def test_digest_of_a_slice():
+    ids = pa.array([[1], [2, 3], []], pa.list_(pa.int32()))
+    assert packing.digest(ids[1:]).to_pylist() == [zlib.crc32(np.array([2, 3], "<u4").tobytes()), 0]
+
+
 def test_lower_bound_and_best_fit():
     rng = np.random.default_rng(2)
     for _ in range(50):

@@ -4,7 +4,8 @@ Documents are tokenized, cut only where they exceed a sequence, and packed by
 best-fit decreasing, partition by partition. Lower bounds from dual-feasible
 functions tell how many sequences any packing needs. Where a partition has more
 than its bound, its loosely filled sequences are opened, their pieces exchanged
-with those of other such partitions, and packed again.
+with those of other such partitions, and packed again. Token ids are stored once
+and stay behind while keys and lengths are packed; they join their places last.
 """
 
 from __future__ import annotations
@@ -21,13 +22,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webloom.llm.rows import in_worker, share, texts
-from webloom.session import shared_dir
+from webloom.session import run_dir, shared_dir
 from webloom.sources.tables import read_table
 
 PIECES_PER_PARTITION = 100_000
 ROUNDS = 4
+# Bytes of token ids that a task gathers before it passes them on.
+BATCH_BYTES = 16_000_000
 
-PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
+PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids array<int>"
+KEYS = "row bigint, doc_id bigint, piece int, length bigint"
 
 
 class WordTokenizer:
@@ -85,19 +89,31 @@ class WordTokenizer:
 def _tokenized(shared, length: int, end: int):
     end = np.array([end], "<u4").tobytes()
 
+    def pieces(docs, encoded):
+        sizes = np.array([len(ids) // 4 for ids in encoded], np.int64)
+        counts = -(-sizes // length)
+        piece = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        start = piece * length
+        lengths = np.minimum(np.repeat(sizes, counts) - start, length)
+        offsets = np.append(0, np.cumsum(lengths)).astype(np.int32)
+        ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
+        doc = pa.array(docs, pa.int64()).take(pa.array(np.repeat(np.arange(len(docs)), counts)))
+        return pa.RecordBatch.from_arrays([doc, pa.array(piece.astype(np.int32)), pa.array(start), pa.array(lengths), ids],
+                                          names=["doc_id", "piece", "start", "length", "ids"])
+
     def tokenized(batches):
         tokenizer = in_worker(shared, WordTokenizer)
         for batch in batches:
-            out = []
+            docs, encoded, size = [], [], 0
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = tokenizer.encode(text.as_py()) + end
-                for i, at in enumerate(range(0, len(ids), 4 * length)):
-                    piece = ids[at:at + 4 * length]
-                    out.append((doc, i, at // 4, len(piece) // 4, zlib.crc32(piece)))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))],
-                names=["doc_id", "piece", "start", "length", "ids_crc32"]) if out else pa.RecordBatch.from_pylist([], pa.schema([
-                    ("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())]))
+                docs.append(doc)
+                encoded.append(tokenizer.encode(text.as_py()) + end)
+                size += len(encoded[-1])
+                if size >= BATCH_BYTES:
+                    yield pieces(docs, encoded)
+                    docs, encoded, size = [], [], 0
+            if docs:
+                yield pieces(docs, encoded)
     return tokenized
 
 
@@ -105,6 +121,9 @@ def token_pieces(docs: DataFrame, definition: str, length: int = 4096, end: int
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every document's token ids and ``end``, cut into pieces of ``length``.
 
+    Each piece has its ``ids``, their number ``length``, and ``start``, where
+    they begin among the document's ids.
+
     ``definition`` is the tokenizer's JSON text. The last piece of a document
     may be shorter; a null or empty text has the single token ``end``.
     """
@@ -174,19 +193,23 @@ def pack(pieces: DataFrame, length: int = 4096) -> DataFrame:
     """Place ``pieces`` (see ``token_pieces``) into as few sequences as possible.
 
     Adds ``sequence_id`` (any number) and ``offset``; a sequence is filled
-    without gaps from 0. Partitions are packed on their own; as long as the sum
+    without gaps from 0, so the ``ids`` of its pieces, joined by ``offset``, are
+    its tokens. Partitions are packed on their own; as long as the sum
     exceeds the lower bound of all pieces together, the loosest sequences of
     all partitions are opened and packed together anew, which is kept only
     where it saves a sequence. Repeated rows are packed one by one.
     """
     spark = pieces.sparkSession
     shared_dir(spark)
-    pieces = pieces.checkpoint()
+    stored, columns = run_dir(spark, "pieces"), pieces.columns
+    pieces.withColumn("row", F.monotonically_increasing_id()).write.parquet(stored)
+    pieces = spark.read.parquet(stored)
+    keys = pieces.select("row", "doc_id", "piece", "length")
     counts = np.zeros(length + 1, np.int64)
-    for n, c in pieces.groupBy("length").count().collect():  # at most one row for each length
+    for n, c in keys.groupBy("length").count().collect():  # at most one row for each length
         counts[n] = c
     parts, bound = max(1, math.ceil(counts.sum() / PIECES_PER_PARTITION)), lower_bound(counts)
-    schema = f"{PIECES}, part int, sequence_id bigint, offset bigint, loose boolean, gap bigint"
+    schema = f"{KEYS}, part int, sequence_id bigint, offset bigint, loose boolean, gap bigint"
 
     def packed(rows, first, parts):
         part = F.lit(first) + F.pmod(F.xxhash64("doc_id", "piece", F.lit(first)), F.lit(parts)).cast("int")
@@ -195,23 +218,33 @@ def pack(pieces: DataFrame, length: int = 4096) -> DataFrame:
     def used(rows):
         return rows.select("sequence_id").distinct().count()
 
-    done = packed(pieces, 0, parts)
+    done = packed(keys, 0, parts)
     first, total = parts, used(done)
     for _ in range(ROUNDS):
         if total <= bound or parts == 1:
             break
         loose = done.where("loose")
         parts = max(1, math.ceil(loose.count() / PIECES_PER_PARTITION))
-        again = packed(loose.select(pieces.columns), first, parts)
+        again = packed(loose.select(keys.columns), first, parts)
         saved = used(loose) - used(again)
         first += parts
         if saved <= 0:
             break
         done, total = done.where("not loose").unionByName(again), total - saved
-    return done.select(*pieces.columns, "sequence_id", "offset")
+    places = done.select("row", "sequence_id", "offset").hint("shuffle_hash")
+    return pieces.join(places, "row").select(*columns, "sequence_id", "offset")
+
+
+def digest(ids: pa.Array) -> pa.Array:
+    """CRC-32 of each list of token ids as little-endian 32-bit numbers."""
+    values, ends = ids.values.to_numpy().astype("<i4", copy=False), ids.offsets.to_numpy()
+    return pa.array([zlib.crc32(values[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.int64())
 
 
 def packed_corpus(spark: SparkSession, tables: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """All documents of the corpus as sequences of at most 4096 tokens."""
+    """Where each piece of the corpus lies in sequences of at most 4096 tokens,
+    with a digest of its token ids."""
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
-        return pack(token_pieces(read_table(spark, tables, "documents"), f.read()))
+        packed = pack(token_pieces(read_table(spark, tables, "documents"), f.read()))
+    ids_crc32 = F.arrow_udf(digest, "bigint")("ids").alias("ids_crc32")
+    return packed.select("doc_id", "piece", "start", "length", ids_crc32, "sequence_id", "offset")
