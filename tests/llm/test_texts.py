@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from webloom.llm import repeats
 from webloom.llm.credentials import RULES, redacted, scan
 from webloom.llm.repeats import without_repeats
@@ -60,10 +61,22 @@ def test_repeats_with_repeated_and_missing_ids_and_no_rows(spark):
     text = " ".join(map(str, range(30)))
     rows = [(1, text), (1, text), (None, text), (None, None)]
     got = without_repeats(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
-    assert sorted((r["doc_id"] is None, r["n_removed"]) for r in got) == [(False, 0), (True, 0)]
+    assert sorted((r["doc_id"] is None, r["n_removed"]) for r in got) == [(False, 30), (True, 0), (True, 0)]
     assert without_repeats(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
 
 
+def test_different_texts_under_one_or_no_id_all_stay(spark):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(40)) for x in "abcd")
+    rows = [(1, a, "k"), (1, a, "k"), (1, b, "k"), (None, c, "k"), (None, d, "k"), (2, a + " more", "k"), (3, "e " + b, "k")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, url string")
+    want = sorted([(1, a), (1, b), (None, c), (None, d)], key=str)
+    kept = corpus_pipeline.different_documents(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(((r["doc_id"], r["text"]) for r in kept.collect()), key=str) == want
+    got = without_repeats(docs, keep=["doc_id", "url"]).collect()
+    assert sorted(((r["doc_id"], r["text"]) for r in got if not r["n_removed"]), key=str) == want
+    assert len(got) == 6 and all(r["rest"]["doc_id"] == r["doc_id"] and r["rest"]["url"] == "k" for r in got)
+
+
 @pytest.mark.parametrize("size, percent", [(3, 90), (5, 80), (2, 50)])
 def test_near_copies_match_brute_force(spark, size, percent):
     rows = corpus()

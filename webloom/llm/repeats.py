@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from webloom.llm.hashing import first_seen, mix, part_of, windows, word_hashes
-from webloom.llm.rows import one_per_id, parts_for, texts
+from webloom.llm.rows import ids_repeat, numbered, parts_for, texts
 from webloom.sources.tables import read_table
 
 # Words of a text hashed together before duplicates among them are looked for.
@@ -250,16 +250,22 @@ def without_repeats(docs: DataFrame, length: int = 20, id_col: str = "doc_id", t
     are judged on the texts as given.
 
     A null text counts as empty; texts shorter than ``length`` words stay as
-    they are. Of rows that share an id, the smallest text counts. A null id
-    sorts before all others. Words are compared by 64-bit hashes.
+    they are. Rows equal in id and text count once; different texts that share
+    an id, or have none, are documents of their own, in an order set by their
+    digests. A null id sorts before all others. Words are compared by 64-bit
+    hashes.
     """
     if length < 2:
         raise ValueError("length must be at least 2 words")
     block = (length + 1) // 2
     # both joins take the same columns, so that Spark shuffles the texts once
     rest = F.struct(F.lit(None).cast("int").alias("none"), *[F.col(f"`{c}`") for c in keep]).alias("rest")
-    rows = (one_per_id(texts(docs, id_col, text_col, rest))
-            .withColumn("doc_id", F.coalesce("doc_id", F.lit(-2**63))))
+    rows = texts(docs, id_col, text_col, rest)
+    repeated = ids_repeat(rows)
+    if repeated:  # row numbers stand for the ids, which travel with the rest
+        rows = numbered(rows).select(F.col("_row").alias("doc_id"), "text", F.struct(F.col("doc_id").alias("id"), "rest").alias("rest"))
+    else:
+        rows = rows.withColumn("doc_id", F.coalesce("doc_id", F.lit(-2**63)))
     parts = parts_for(rows, CHARS_PER_PART)
 
     def gathered(keys, found):
@@ -270,6 +276,8 @@ def without_repeats(docs: DataFrame, length: int = 20, id_col: str = "doc_id", t
     later = gathered(rows.join(hits, "doc_id").mapInArrow(_candidates(length, block, parts), KEYS), _later)
     result = StructType.fromDDL("doc_id bigint, n_words bigint, n_removed bigint, starts array<int>, ends array<int>, text string")
     out = rows.join(later, "doc_id", "left").mapInArrow(_cut(length), result.add("rest", rows.schema["rest"].dataType))
+    if repeated:
+        return out.withColumns({"doc_id": F.col("rest.id"), "rest": F.col("rest.rest")})
     return out.withColumn("doc_id", F.nullif("doc_id", F.lit(-2**63)))
 
 

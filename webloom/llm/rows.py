@@ -8,6 +8,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from webloom.session import shared_dir
 
 def texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *more: Column) -> DataFrame:
     """Columns ``doc_id`` and ``text`` of every row; a null text counts as empty.
@@ -24,17 +25,20 @@ def ids_repeat(rows: DataFrame) -> bool:
     return not rows.groupBy("doc_id").count().where("count > 1").isEmpty()
 
 
-def one_per_id(rows: DataFrame) -> DataFrame:
-    """Rows of ``texts`` with one row per id.
+def numbered(rows: DataFrame) -> DataFrame:
+    """``rows`` with a unique ``_row`` that rises with ``doc_id``, for tables
+    where ids repeat or are missing.
 
-    Ids are unique in a sound table, which a pass over the id column alone
-    confirms; the texts are then left where they are. Where ids repeat, the
-    smallest text stands for the id, so exact repeats collapse.
+    Rows equal in id and text collapse into the smallest of them; a null text
+    counts as empty. Different texts under one id, or under none, all stay, in
+    an order that depends on the texts alone. Missing ids come first.
     """
-    if not ids_repeat(rows):
-        return rows
-    rest = [c for c in rows.columns if c != "doc_id"]
-    return rows.groupBy("doc_id").agg(F.min(F.struct(*rest)).alias("least")).select("doc_id", "least.*")
+    shared_dir(rows.sparkSession)
+    rest = [F.col(f"`{c}`") for c in rows.columns if c != "doc_id"]
+    text = F.sha2(F.coalesce(F.col("text").cast("string"), F.lit("")), 256)
+    return (rows.groupBy("doc_id", text.alias("_text")).agg(F.min(F.struct(*rest)).alias("_least"))
+            .repartitionByRange("doc_id", "_text").sortWithinPartitions("doc_id", "_text")
+            .select("doc_id", "_least.*", F.monotonically_increasing_id().alias("_row")).checkpoint())
 
 
 def parts_for(rows: DataFrame, chars_per_part: int) -> int:
