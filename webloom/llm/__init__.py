@@ -13,6 +13,9 @@ Each module holds one operator with its general interface and a thin job
 - ``quality``: byte-level convolutional quality classifier.
 - ``neighbours``: approximate nearest neighbours over a k-means tree.
 - ``repeats``: removal of passages that repeat across the corpus.
+- ``languages``: language of every word and text, by a conditional random field.
+- ``alignment``: how the tokens of two tokenizers meet in the same texts.
+- ``spelling``: spelling variants of the vocabulary, by FM-index search.
 
 ``rows``, ``hashing`` and ``components`` are shared helpers.
 """
