@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,59 +20,90 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from webloom.llm.bpe import ByteBpe
+from webloom.llm.bpe import byte_characters
 from webloom.llm.rows import in_worker, share, texts
 from webloom.operators.sizing import bounded
 from webloom.session import run_dir, shared_dir
 from webloom.sources.tables import read_table
 
 # Characters encoded and aligned at a time.
-AT_ONCE = 2 << 20
+AT_ONCE = 1 << 20
+# Parts of texts remembered with their tokens.
+MOST = 700_000
+# Added to the ids of the second tokenizer where both share an array.
+SECOND = 1 << 24
 LINKS = "array<struct<a: int, b: int, times: int>>"
 ALIGNED = f"doc_id bigint, a_ids array<int>, b_ids array<int>, a_stops array<int>, b_stops array<int>, links {LINKS}"
 SUMMARY = f"doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups_sha256 string, links {LINKS}"
 
 
 class Tokenizers:
-    """Both tokenizers, made from (JSON text, model bytes)."""
+    """Both tokenizers, made from (JSON text, model bytes).
+
+    No token of either crosses a single blank from the word before it to the
+    word after it. So a text's tokens are those of its parts between such
+    blanks, and parts seen before are looked up.
+    """
 
     def __init__(self, definition: tuple[str, bytes]):
         from sentencepiece import SentencePieceProcessor
+        from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         vocabulary, model = definition
-        self.a, self.b = ByteBpe(vocabulary), SentencePieceProcessor(model_proto=model)
-        self.a.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
-                        for i in range(self.b.vocab_size()) for p in [self.b.id_to_piece(i)]]
-        self.a_size = np.zeros(max(self.a.bytes_of) + 1, np.int64)
-        self.a_size[list(self.a.bytes_of)] = list(map(len, self.a.bytes_of.values()))
-        self.b_size = np.array(list(map(len, self.b_bytes)), np.int64)
-        # without a blank inside any piece, a text can be encoded in parts cut at single blanks
-        self.in_parts = not any(b" " in p.lstrip(b" ") for p in self.b_bytes)
-
-    def pieces(self, text: str) -> list[int]:
-        """Ids of a text under B, which puts a blank before it."""
-        out, start = [], 0
-        while self.in_parts and len(text) - start > AT_ONCE:
-            at = text.find(" ", start + AT_ONCE)
-            while at > 0 and " " in (text[at - 1], text[at + 1:at + 2] or " "):
-                at = text.find(" ", at + 1)
-            if at < 0:
-                break
-            out += self.b.encode(text[start:at])
-            start = at + 1
-        return out + self.b.encode(text[start:])
+        self.a, self.b = Tokenizer.from_str(vocabulary), SentencePieceProcessor(model_proto=model)
+        self.a.encode_special_tokens = True  # their strings in a text are ordinary text
+        back, ids = {c: b for b, c in byte_characters().items()}, self.a.get_vocab()
+        self.a_bytes, self.b_bytes = [b""] * (max(ids.values()) + 1), []
+        for token, i in ids.items():
+            self.a_bytes[i] = bytes(map(back.__getitem__, token))
+        for i in range(self.b.vocab_size()):
+            piece = self.b.id_to_piece(i)
+            self.b_bytes.append(bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode())
+        if any(b" " in piece.lstrip(b" ") for piece in self.b_bytes):
+            raise ValueError("the model has pieces that go on after a blank")
+        self.a_size, self.b_size = (np.array(list(map(len, tokens)), np.int64) for tokens in (self.a_bytes, self.b_bytes))
+        self.parts = re.compile(r"(?<=\S) (?=\S)").split
+        self.known: dict[str, bytes | None] = {}  # ids of A and B together
+
+    def learn(self, parts: list[str]) -> None:
+        """Encode new parts in one go. One that a tokenizer changes is None."""
+        text = " ".join(parts)
+        whole, found = (" " + text).encode(), []
+        ends = np.cumsum([len(p.encode()) + 1 for p in parts])
+        for ids, tokens, size in ((self.a.encode_batch_fast([" " + text], add_special_tokens=False)[0].ids, self.a_bytes, self.a_size),
+                                  (self.b.encode(text), self.b_bytes, self.b_size)):
+            if b"".join(map(tokens.__getitem__, ids)) != whole:
+                if len(parts) == 1:
+                    self.known[text] = None
+                else:
+                    self.learn(parts[:len(parts) // 2])
+                    self.learn(parts[len(parts) // 2:])
+                return
+            ids = np.array(ids, "<i4")
+            found.append((ids, np.searchsorted(ends, np.cumsum(size[ids]))))
+        (a, part_of_a), (b, part_of_b) = found
+        order = np.argsort(np.concatenate([part_of_a, part_of_b]), kind="stable")
+        raw = np.concatenate([a, b + np.int32(SECOND)])[order].tobytes()
+        stops = (4 * np.cumsum(np.bincount(part_of_a, minlength=len(parts)) + np.bincount(part_of_b, minlength=len(parts)))).tolist()
+        self.known.update(zip(parts, [raw[i:j] for i, j in zip([0, *stops], stops)]))
 
     def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """Ids of each text behind a blank. Texts that are empty, or that a
         tokenizer doesn't keep byte for byte, have none."""
-        none = np.empty(0, np.int64)
-        a, b = self.a.encode([" " + t for t in texts]), [self.pieces(t) for t in texts]
-        for i, text in enumerate(texts):
-            whole = (" " + text).encode()
-            if not text or self.a.decode(a[i]) != whole or b"".join(map(self.b_bytes.__getitem__, b[i])) != whole:
-                a[i] = b[i] = none
-        return a, [np.array(ids, np.int64) for ids in b]
+        parts = [self.parts(t) if t else [] for t in texts]
+        if len(self.known) > MOST:
+            self.known.clear()
+        if new := list(set().union(*parts).difference(self.known)):
+            self.learn(new)
+        a, b = [], []
+        for own in parts:
+            found = list(map(self.known.__getitem__, own))
+            ids = np.frombuffer(b"".join(found) if None not in found else b"", "<i4")
+            second = ids >= SECOND
+            a.append(ids[~second])
+            b.append(ids[second] - np.int32(SECOND))
+        return a, b
 
 
 def groups(a_size: np.ndarray, b_size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -103,7 +136,7 @@ def _aligned(docs: list, a: list[np.ndarray], b: list[np.ndarray], tokenizers: T
     """Tokens, groups and links of some texts. Laid end to end, the texts are
     aligned in one go, as a group never reaches into the next text."""
     n_a, n_b = (np.fromiter(map(len, ids), np.int64, len(ids)) for ids in (a, b))
-    a, b = np.concatenate(a).astype(np.int64), np.concatenate(b)
+    a, b = np.concatenate(a).astype(np.int64), np.concatenate(b).astype(np.int64)
     a_size, b_size = tokenizers.a_size[a], tokenizers.b_size[b]
     a_stops, b_stops = groups(a_size, b_size)
     doc_of_a, doc_of_b = np.repeat(np.arange(len(docs)), n_a), np.repeat(np.arange(len(docs)), n_b)
@@ -153,16 +186,25 @@ def align(docs: DataFrame, vocabulary: str, model: bytes, id_col: str = "doc_id"
     return rows.mapInArrow(_aligner(share(rows.sparkSession, (vocabulary, model))), ALIGNED)
 
 
-def written(ids: np.ndarray, other: np.ndarray, stops: np.ndarray, other_stops: np.ndarray) -> list[bytes]:
-    """Groups as text, in blocks: ``a1,a2|b1;a3|b2,b3``."""
-    mark = np.full(len(ids) + len(other), ord(","), np.int64)
-    values = np.empty(len(mark), np.int64)
-    group, other_group = np.searchsorted(stops, np.arange(len(ids)), "right"), np.searchsorted(other_stops, np.arange(len(other)), "right")
-    values[np.arange(len(ids)) + np.append(0, other_stops)[group]] = ids
-    values[np.arange(len(other)) + stops[other_group]] = other
-    mark[stops + np.append(0, other_stops[:-1]) - 1] = ord("|")
-    mark[stops + other_stops - 1] = ord(";")
-    blocks = [b"".join(map(b"%d%c".__mod__, zip(values[i:i + AT_ONCE].tolist(), mark[i:i + AT_ONCE].tolist()))) for i in range(0, len(mark), AT_ONCE)]
+@cache
+def _marked(size: int) -> np.ndarray:
+    """Every id below ``size`` as text, followed by each of three marks; one row
+    each, filled up with zeros."""
+    text = np.array([b"%d%c" % (i, mark) for mark in b",|;" for i in range(size)])
+    return text.view(np.uint8).reshape(len(text), -1)
+
+
+def written(a: np.ndarray, b: np.ndarray, a_stops: np.ndarray, b_stops: np.ndarray) -> list[np.ndarray]:
+    """Groups as text, in blocks of bytes: ``a1,a2|b1;a3|b2,b3``."""
+    size = int(max(a.max(initial=0), b.max(initial=0))).bit_length()
+    in_a, in_b = np.diff(a_stops, prepend=0), np.diff(b_stops, prepend=0)
+    ids = np.empty(len(a) + len(b), np.int64)
+    ids[np.arange(len(a)) + np.repeat(b_stops - in_b, in_a)] = a
+    ids[np.arange(len(b)) + np.repeat(a_stops, in_b)] = b
+    ids[a_stops + b_stops - in_b - 1] += 1 << size
+    ids[a_stops + b_stops - 1] += 2 << size
+    rows = [_marked(1 << size)[ids[i:i + AT_ONCE]].ravel() for i in range(0, len(ids), AT_ONCE)]
+    blocks = [text[text > 0] for text in rows]
     return [*blocks[:-1], blocks[-1][:-1]] if blocks else []
 
 
