@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from webloom.llm.hashing import mix
 from webloom.llm.rows import texts
+from webloom.operators.sizing import bounded
 from webloom.sources.tables import read_table
 
 # Slots of the hashed weights, words of a chain, and characters read at a time.
@@ -251,7 +252,10 @@ def train(docs: DataFrame, usable: Column | bool = True, most: int = 400, chains
     lang = F.col(f"`{lang_col}`").cast("string")
     known = texts(docs.where(usable & lang.isNotNull()), id_col, text_col, lang.alias("lang"))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.select("doc_id", "lang").distinct().withColumn("n", F.row_number().over(order)).where(F.col("n") <= most).drop("n")
+    # of a common language, only about four times as many ids as wanted are ranked
+    sizes = bounded(known.groupBy("lang").agg(F.count(F.lit(1)).alias("size")))
+    ids = known.select("doc_id", "lang").join(sizes, "lang").where(F.pmod(F.xxhash64("doc_id", F.lit(1)), "size") < 4 * most)
+    chosen = ids.select("doc_id", "lang").distinct().withColumn("n", F.row_number().over(order)).where(F.col("n") <= most).drop("n")
 
     def cut(batches):
         for batch in batches:
