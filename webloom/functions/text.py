@@ -81,7 +81,7 @@ def normalize_whitespace(c) -> Column:
     """Drop zero-width characters; line-break runs (CRLF, LF, VT) -> one LF;
     other white-space runs -> one blank; trim outer white space."""
     c = F.regexp_replace(_col(c), f"[{ZERO_WIDTH}]", "")
-    c = F.regexp_replace(c, r"(?:\r\n|[\n\x0B])+", "\n")
+    c = F.regexp_replace(F.replace(c, F.lit("\r\n"), F.lit("\n")), r"[\n\x0B]+", "\n")
     c = F.regexp_replace(c, r"(?U)[^\S\n]+", " ")
     return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
 

@@ -7,11 +7,11 @@ under the same capture_id count once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webloom.functions.dates import parse_crawl_date, parse_record_date, to_14_digits
-from webloom.functions.html import absolute_links, html_language, page_text
+from webloom.functions.html import absolute_links, html_language, link_targets, page_text
 from webloom.functions.urls import url_host
 from webloom.operators.boilerplate import main_text
 from webloom.operators.sizing import spread
@@ -98,11 +98,36 @@ def page_times(captures: DataFrame, once: bool = True) -> DataFrame:
             .where(F.col("domain").isNotNull() & F.col("crawl_date").isNotNull()))
 
 
-def link_occurrences(captures: DataFrame) -> DataFrame:
-    """One row per absolute '<a href>' link of a page: src_domain, dst_domain."""
+def link_occurrences(captures: DataFrame, *more: Column) -> DataFrame:
+    """One row per absolute '<a href>' link of a page: src_domain, dst_domain,
+    and columns of the page given as ``more``."""
     pages = (spread(captures.where(is_page()))
-             .select("capture_id", url_host("url").alias("src_domain"), absolute_links("content").alias("hrefs"))
-             .dropDuplicates(["capture_id"]))
-    links = pages.where(F.col("src_domain").isNotNull()).select("src_domain", F.explode("hrefs").alias("href"))
-    return (links.select("src_domain", url_host("href").alias("dst_domain"))
-            .where(F.col("src_domain").isNotNull() & F.col("dst_domain").isNotNull()))
+             .select("capture_id", url_host("url").alias("src_domain"), *more, absolute_links("content").alias("hrefs"))
+             .dropDuplicates(["capture_id"]).drop("capture_id"))
+    links = pages.where(F.col("src_domain").isNotNull()).select("*", F.explode("hrefs").alias("href")).drop("hrefs")
+    return links.withColumn("dst_domain", url_host("href")).drop("href").where(F.col("dst_domain").isNotNull())
+
+
+def url_address(url) -> Column:
+    """Host, path and query of a URL, without scheme, port and fragment; an
+    empty path is '/'. NULL without a host."""
+    url = F.col(url) if isinstance(url, str) else url
+    path = F.when(F.regexp_extract(url, r"://[^/?#]*([^?#]*)", 1) == "", F.lit("/")).otherwise(F.lit(""))
+    return F.concat(url_host(url), path, F.regexp_extract(url, r"://[^/?#]*([^#]*)", 1))
+
+
+def link_addresses(captures: DataFrame) -> DataFrame:
+    """One row per '<a href>' link of a page, links within the page's own host
+    included: src_domain, address and domain of what it links to."""
+    pages = (spread(captures.where(is_page())).select("capture_id", url_host("url").alias("src_domain"), link_targets("content").alias("hrefs"))
+             .where(F.col("src_domain").isNotNull()).dropDuplicates(["capture_id"]))
+    links = pages.select("src_domain", F.explode("hrefs").alias("href"))
+    full = F.when(F.col("href").startswith("/"), F.concat(F.lit("http://"), "src_domain", "href")).otherwise(F.col("href"))
+    links = links.select("src_domain", full.alias("href"))
+    return links.select("src_domain", url_address("href").alias("address"), url_host("href").alias("domain")).where("address is not null")
+
+
+def page_languages(captures: DataFrame) -> DataFrame:
+    """Domain and language of every page; pages without a domain are left out."""
+    return (captures.where(is_page()).select("capture_id", url_host("url").alias("domain"), html_language("content").alias("language"))
+            .where(F.col("domain").isNotNull()).dropDuplicates(["capture_id"]))

@@ -171,8 +171,9 @@ def merge_phrases(docs: DataFrame, tokens: str, phrases: DataFrame, out: str = "
 # --- capitalised spans -------------------------------------------------------
 
 # Two or more capitalised words (one upper-case letter, then lower-case
-# letters) separated by single blanks, not glued to other letters.
-CAPITALISED_SPAN = r"(?<!\p{L})\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)+(?!\p{L})"
+# letters) separated by single blanks, not glued to other letters. Possessive, so
+# that a run of any length is matched in a loop and not by recursion.
+CAPITALISED_SPAN = r"(?<!\p{L})\p{Lu}\p{Ll}++(?!\p{L})(?: \p{Lu}\p{Ll}++(?!\p{L}))++"
 
 
 def capitalised_spans(docs: DataFrame, text: str = "text") -> DataFrame:

@@ -29,15 +29,19 @@ def load_analysis(spark: SparkSession, tables: str) -> DataFrame:
 
 def derivative_load(spark: SparkSession, tables: str, report: str | None = None) -> DataFrame:
     """Derivative as an analysis table: crawl_date parsed per row plus the
-    original text, other columns as stored. The folder ``report`` (a new one in
+    original text, other columns as stored. Empty texts are null, whether the
+    derivative is stored as Parquet or as CSV, which can't tell them apart. The folder ``report`` (a new one in
     the shared folder, if not given) gets the rows whose date does not parse."""
     table = load_analysis(spark, tables)
+    table = table.select("crawl_date", *[F.nullif(c, F.lit("")).alias(c) for c in table.columns if c != "crawl_date"])
     (unparsed_dates(table).select("crawl_date_text", "domain", "url")
      .write.mode("errorifexists").parquet(report or run_dir(spark, "unparsed-dates")))
     return table
 
 
-derivative_load_SQL = f"SELECT ts AS crawl_date, crawl_date_text, domain, url, content, language FROM {ANALYSIS_SQL}"
+derivative_load_SQL = f"""
+SELECT ts AS crawl_date, NULLIF(crawl_date_text, '') AS crawl_date_text, NULLIF(domain, '') AS domain, NULLIF(url, '') AS url,
+       NULLIF(content, '') AS content, NULLIF(language, '') AS language FROM {ANALYSIS_SQL}"""
 
 
 def top_domains(spark: SparkSession, tables: str, n: int = 10) -> DataFrame:

@@ -3,7 +3,7 @@
 Files are grouped into batches (files sharing a base name stay together,
 batches follow file_id order, and the batch's file ids are pushed to the
 scan, so parquet row-group statistics skip records of other files). Each batch is one Spark
-job that writes its pages partitioned by the file's base name with dynamic
+job that writes its pages partitioned by the file's base name and id with dynamic
 partition overwrite: output appears only when the job commits, and redoing a
 batch replaces exactly its own partitions. After the commit the batch's files
 are appended to a completion table; a restart skips every completed file.
@@ -69,7 +69,8 @@ def plan_batches(files: list[tuple[int, str, int]], batch_bytes: int = BATCH_BYT
 def run_resumable_derivative(spark: SparkSession, archive_files: DataFrame, captures: DataFrame, output: str,
                              mode: int = 1, batch_bytes: int = BATCH_BYTES, max_batches: int | None = None) -> int:
     """Write the derivative of every archive file under ``output/data``
-    (partition ``base_name=<file base name>``), skipping completed files.
+    (partition ``base_name=<file base name>/file_id=<id>``, as files in different
+    folders can share a name), skipping completed files.
 
     The pending-file list is metadata (one row per archive file) and is
     planned into batches on the driver. ``max_batches`` stops after that many
@@ -90,8 +91,8 @@ def run_resumable_derivative(spark: SparkSession, archive_files: DataFrame, capt
         pages = derivative(captures.where(F.col("file_id").isin(ids)), mode=mode, with_ids=True)
         # A few files for each archive, however many tasks the batch has.
         piece = F.pmod(F.xxhash64("capture_id"), F.lit(FILES_PER_ARCHIVE))
-        (pages.join(member_df, "file_id").repartition("base_name", piece).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("base_name").parquet(join_path(output, "data")))
+        (pages.join(member_df, "file_id").repartition("file_id", piece).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("base_name", "file_id").parquet(join_path(output, "data")))
         written = (spark.read.schema(PAGE_IDS).parquet(join_path(output, "data")).where(F.col("base_name").isin(names))
                    .groupBy("file_id").agg(F.countDistinct("capture_id").alias("pages")))
         record = (member_df.join(written, "file_id", "left")

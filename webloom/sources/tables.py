@@ -15,6 +15,7 @@ SCHEMAS = {
     "captures": ("capture_id bigint, file_id bigint, record_offset bigint, record_type string, "
                  "crawl_date string, url string, mime_type string, http_status int, content string, "
                  "ingested_at timestamp"),
+    "record_headers": "capture_id bigint, payload_digest string, refers_to bigint",
     "page_text": "crawl_date string, domain string, url string, content string, language string",
     "speeches": "doc_id bigint, session int, year int, country_code string, text string",
     "sentence_lines": "line_id bigint, line string",
