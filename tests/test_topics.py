@@ -70,3 +70,27 @@ def test_topic_relevance_and_distance_laws(spark, sf001):
         assert 0 <= d <= math.log(2) + 1e-12 and abs(d - dist[(b, a)]) < 1e-12
         if a == b:
             assert abs(d) < 1e-12
+
+
+def test_new_pages_get_topics_from_the_saved_model(spark, sf001, scratch):
+    rows = plans.topics_of_new_pages(spark, sf001).collect()
+    sums = {}
+    for r in rows:
+        sums.setdefault((r["url"], r["crawl_date"]), []).append(r["share"])
+    assert sums and all(len(s) == 5 and abs(sum(s) - 1) < 1e-6 for s in sums.values()) and all(crawled[:4] >= "2020" for _, crawled in sums)
+    docs = spark.createDataFrame([("old", ["a", "b"] * 9), ("older", ["c", "d"] * 9)], "url string, tokens array<string>")
+    plans.fit_documents(docs, 2, save_to=join_path(scratch, "m"))
+    new = spark.createDataFrame([("new", ["a", "a", "b", "unseen"]), ("strange", ["unseen"]), ("empty", [])], "url string, tokens array<string>")
+    model, featured, _ = plans.load_topics(spark, join_path(scratch, "m"), new)
+    shares = {(r["url"], r["topic"]): r["share"] for r in plans.topic_shares(model, featured).collect()}
+    assert len(shares) == 6 and shares["strange", 0] == shares["empty", 0] and abs(shares["strange", 0] + shares["strange", 1] - 1) < 1e-9
+
+
+def test_topic_trends_of_archived_pages(spark, sf001, scratch):
+    rows = plans.archive_topic_trends(spark, sf001, output=join_path(scratch, "trends")).collect()
+    years = {r["year"] for r in rows}
+    assert len(rows) == 5 * len(years) > 0
+    for year in years:
+        own = [r for r in rows if r["year"] == year]
+        assert len({r["pages"] for r in own}) == 1 and abs(sum(r["share"] for r in own) - 1) < 1e-6
+    assert spark.read.parquet(join_path(scratch, "trends/derivative")).where("language is not null").count() > 0

@@ -14,18 +14,19 @@ a fixed seed and the document concentration estimated from the data.
 
 from __future__ import annotations
 
-
 from pyspark.ml.clustering import LDA, LocalLDAModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from webloom.functions.dates import parse_crawl_date
 from webloom.functions.text import plain_tokens
+from webloom.operators.pages import derivative
 from webloom.operators.sizing import bounded, spread
 from webloom.operators.text import TOPIC_POS, clean_terms, drop_terms
 from webloom.plans.sqlparts import PLAIN_TOKENS_SQL, STOP_SQL
-from webloom.session import join_path, run_dir, shared_dir
+from webloom.session import ensure_utc, join_path, run_dir, shared_dir
 from webloom.sources.tables import read_table
 
 DOC_KEYS = ("url", "crawl_date")
@@ -106,17 +107,26 @@ def word_frequencies(spark: SparkSession, tables: str, n: int = 100) -> DataFram
 
 # --- the model ----------------------------------------------------------------
 
-def topic_corpus(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
-    """(documents with their token arrays, vocabulary). Every document of the
-    corpus appears, also one left with no tokens."""
-    rows = _row_tokens(spark, tables).select("url", "crawl_date", "row_key")
-    kept = _long_tokens(spark, tables)
-    per_row = kept.groupBy("row_key").agg(F.collect_list("token").alias("toks"))
-    docs = (rows.join(per_row, "row_key", "left")
-            .groupBy("url", "crawl_date")
-            .agg(F.flatten(F.collect_list(F.coalesce("toks", F.array().cast("array<string>")))).alias("tokens")))
-    vocab = vocabulary(kept.groupBy("url", "crawl_date", "token").agg(F.count(F.lit(1)).alias("cnt")))
-    return docs, vocab
+def prepared(rows: DataFrame, stop_terms: DataFrame, lexicon: DataFrame, text: str = "content") -> DataFrame:
+    """Documents with their prepared ``tokens``, in no set order. Rows that
+    agree in all columns but ``text`` form one document; one left with no tokens
+    stays."""
+    keys = [c for c in rows.columns if c != text]
+    tokens = drop_terms(rows.select(*keys, plain_tokens(F.col(text)).alias("tokens")), "tokens", clean_terms(stop_terms))
+    words = bounded(lexicon.where(F.col("pos").isin(*TOPIC_POS)).select(F.col("token").alias("raw"), F.coalesce("lemma", "token").alias("kept")))
+    return (tokens.select(*keys, F.explode_outer("tokens").alias("raw")).join(words, "raw", "left")
+            .groupBy(*keys).agg(F.collect_list("kept").alias("tokens")))
+
+
+def topic_corpus(spark: SparkSession, tables: str) -> DataFrame:
+    """The English documents of the derivative with their token arrays."""
+    rows = english_rows(read_table(spark, tables, "page_text")).select(*DOC_KEYS, "content")
+    return prepared(rows, read_table(spark, tables, "stop_terms"), read_table(spark, tables, "lexicon"))
+
+
+def _token_counts(docs: DataFrame) -> DataFrame:
+    keys = [c for c in docs.columns if c not in ("tokens", "features")]
+    return docs.select(*keys, F.explode("tokens").alias("token")).groupBy(*keys, "token").agg(F.count(F.lit(1)).alias("cnt"))
 
 
 def _featured(docs: DataFrame, vocab: DataFrame) -> DataFrame:
@@ -125,33 +135,39 @@ def _featured(docs: DataFrame, vocab: DataFrame) -> DataFrame:
     return CountVectorizerModel.from_vocabulary(words or ["_"], inputCol="tokens", outputCol="features").transform(docs)
 
 
-def fit_topics(spark: SparkSession, tables: str, k: int = 5, seed: int = 100, save_to: str | None = None):
-    """Fit LDA; returns (model, documents with features, vocabulary). With
-    ``save_to`` the model, its documents, their bag of words and the vocabulary
-    are stored in that folder, for ``load_topics``."""
+def fit_documents(docs: DataFrame, k: int = 5, seed: int = 100, save_to: str | None = None):
+    """Fit LDA on documents with ``tokens``; returns (model, documents with
+    features, vocabulary). With ``save_to`` the model, its documents, their bag
+    of words and the vocabulary are stored in that folder, for ``load_topics``."""
     if not 2 <= k <= 25:
         raise ValueError("k must lie between 2 and 25")
-    docs, vocab = topic_corpus(spark, tables)
-    vocab = vocab.checkpoint()
-    featured = _featured(docs, vocab).checkpoint()
+    shared_dir(docs.sparkSession)
+    docs = docs.checkpoint()
+    vocab = vocabulary(_token_counts(docs)).checkpoint()
+    featured = _featured(docs, vocab)
     lda = LDA(k=k, seed=seed, optimizer="online", optimizeDocConcentration=True,
               subsamplingRate=SUBSAMPLING_RATE, maxIter=LDA_STEPS)
     model = lda.fit(featured)
     if save_to:
-        featured.select("url", "crawl_date", "tokens").write.parquet(join_path(save_to, "texts"))
-        counts = (featured.select("url", "crawl_date", F.explode("tokens").alias("token"))
-                  .groupBy("url", "crawl_date", "token").agg(F.count(F.lit(1)).alias("cnt")))
-        (counts.join(bounded(vocab.select("token", "token_id")), "token").select("url", "crawl_date", "token_id", "cnt")
+        docs.write.parquet(join_path(save_to, "texts"))
+        (_token_counts(docs).join(bounded(vocab.select("token", "token_id")), "token").drop("token")
          .write.parquet(join_path(save_to, "corpus")))
         vocab.write.parquet(join_path(save_to, "vocabulary"))
         model.write().save(join_path(save_to, "model"))
     return model, featured, vocab
 
 
-def load_topics(spark: SparkSession, path: str):
-    """A topic model saved by ``fit_topics``, in the form that it returns."""
+def fit_topics(spark: SparkSession, tables: str, k: int = 5, seed: int = 100, save_to: str | None = None):
+    """``fit_documents`` on the English documents of the derivative."""
+    return fit_documents(topic_corpus(spark, tables), k, seed, save_to)
+
+
+def load_topics(spark: SparkSession, path: str, docs: DataFrame | None = None):
+    """A topic model saved by ``fit_documents``, in the form that it returns.
+    With ``docs``, these take the place of the documents it was fitted on; words
+    that the model doesn't know are ignored. Nothing in the folder changes."""
     vocab = spark.read.parquet(join_path(path, "vocabulary"))
-    docs = spark.read.parquet(join_path(path, "texts"))
+    docs = spark.read.parquet(join_path(path, "texts")) if docs is None else docs
     return LocalLDAModel.load(join_path(path, "model")), _featured(docs, vocab), vocab
 
 
@@ -181,18 +197,56 @@ def document_topics(spark: SparkSession, tables: str, k: int = 5, saved: str | N
     """url, crawl_date, topic, share: each document's topic mixture, under a
     new model of ``k`` topics or the one in the folder ``saved``."""
     model, featured, _ = _topics(spark, tables, k, saved)
-    return topic_mixtures(model, featured).select("url", "crawl_date", F.posexplode("d").alias("topic", "share")) \
-        .select("url", "crawl_date", F.col("topic").cast("int"), "share")
+    return topic_shares(model, featured)
+
+
+def topics_of_new_pages(spark: SparkSession, tables: str, k: int = 5, since: str = "2020-01-01 00:00:00") -> DataFrame:
+    """url, crawl_date, topic, share of the English pages crawled ``since`` a
+    day, under a model fitted on the older ones, saved, and loaded by its path.
+    Pages without a readable crawl date are left out."""
+    ensure_utc(spark)
+    rows = english_rows(read_table(spark, tables, "page_text")).select(*DOC_KEYS, "content")
+    lists = read_table(spark, tables, "stop_terms"), read_table(spark, tables, "lexicon")
+    new = parse_crawl_date("crawl_date") >= F.lit(since).cast("timestamp")
+    saved = join_path(run_dir(spark, "topics"), "older-pages")
+    fit_documents(prepared(rows.where(~new), *lists), k, save_to=saved)
+    model, featured, _ = load_topics(spark, saved, prepared(rows.where(new), *lists))
+    return topic_shares(model, featured)
+
+
+def archive_topic_trends(spark: SparkSession, tables: str, k: int = 5, output: str | None = None) -> DataFrame:
+    """From archive records to topics over time: year, topic, pages of the year,
+    and the topic's mean share in them.
+
+    Stores the text derivative with its language column (``derivative``) and
+    the model fitted on its English pages (``topics``) in ``output``.
+    """
+    ensure_utc(spark)
+    output = output or run_dir(spark, "topic-trends")
+    pages = derivative(read_table(spark, tables, "captures"), mode=1, with_ids=True, with_language=True)
+    pages.write.parquet(join_path(output, "derivative"))
+    english = (spark.read.parquet(join_path(output, "derivative")).where("language = 'en' and crawl_date is not null")
+               .select("capture_id", F.substring("crawl_date", 1, 4).cast("int").alias("year"), F.coalesce("content", F.lit("")).alias("content")))
+    docs = prepared(english, read_table(spark, tables, "stop_terms"), read_table(spark, tables, "lexicon"))
+    model, featured, _ = fit_documents(docs, k, save_to=join_path(output, "topics"))
+    return topic_shares(model, featured).groupBy("year", "topic").agg(F.count(F.lit(1)).alias("pages"), F.avg("share").alias("share"))
 
 
 def topic_mixtures(model, featured: DataFrame) -> DataFrame:
     """Documents with ``d``, their topic mixture as an array. Spark returns an
-    all-zero vector for a document without tokens; its inferred mixture is the
-    prior, the document concentration normalised to sum 1."""
+    all-zero vector for a document without known tokens; its inferred mixture is
+    the prior, the document concentration normalised to sum 1."""
     alpha = model.estimatedDocConcentration().toArray().tolist()
     prior = F.array(*[F.lit(a / sum(alpha)) for a in alpha])
     mixed = model.transform(featured).withColumn("d", vector_to_array("topicDistribution"))
-    return mixed.withColumn("d", F.when(F.size("tokens") == 0, prior).otherwise(F.col("d")))
+    return mixed.withColumn("d", F.when(F.array_max("d") == 0, prior).otherwise(F.col("d")))
+
+
+def topic_shares(model, featured: DataFrame) -> DataFrame:
+    """One row per document and topic: the document's keys, topic, share."""
+    keys = [c for c in featured.columns if c not in ("tokens", "features")]
+    return (topic_mixtures(model, featured).select(*keys, F.posexplode("d").alias("topic", "share"))
+            .withColumn("topic", F.col("topic").cast("int")))
 
 
 def _topic_word_probs(model, vocab: DataFrame) -> DataFrame:
