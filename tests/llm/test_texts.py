@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from webloom.llm import repeats
+from webloom.llm import repeats, similarity
 from webloom.llm.credentials import RULES, redacted, scan
 from webloom.llm.repeats import without_repeats
 from webloom.llm.similarity import near_copies
@@ -77,9 +77,13 @@ def test_different_texts_under_one_or_no_id_all_stay(spark):
     assert len(got) == 6 and all(r["rest"]["doc_id"] == r["doc_id"] and r["rest"]["url"] == "k" for r in got)
 
 
-@pytest.mark.parametrize("size, percent", [(3, 90), (5, 80), (2, 50)])
-def test_near_copies_match_brute_force(spark, size, percent):
+@pytest.mark.parametrize("size, percent, most", [(3, 90, 1000), (5, 80, 1000), (2, 50, 1000), (2, 50, 6), (3, 80, 4)])
+def test_near_copies_match_brute_force(spark, monkeypatch, size, percent, most):
+    monkeypatch.setattr(similarity, "MOST", most)  # small regions are split over tasks
     rows = corpus()
+    if most < 1000:  # a large group of made-up near copies, and copies of these
+        rng, words = random.Random(9), [f"v{i}" for i in range(60)]
+        rows += [(6000 + i, " ".join(rng.choice(words) if rng.random() < 0.03 else w for w in words), i, "x") for i in range(60)]
     sets = {}
     for doc, text, *_ in rows:
         words = [re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in words_of(text)]

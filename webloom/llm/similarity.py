@@ -12,7 +12,8 @@ everywhere. The join therefore runs in two steps:
    apart than the radius.
 2. Sets that coarse regions chain together form a group. Within it distances
    vary, and it is joined by document pivots, Voronoi regions and
-   triangle-inequality windows, recursively.
+   triangle-inequality windows, recursively: large groups are split over Spark
+   tasks until each region is small, and small ones further within a task.
 
 Equal sets count as one throughout, and a region is left as soon as all its
 members belong to one class, so thousands of copies cost one comparison each.
@@ -26,16 +27,19 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from webloom.llm.components import connected_components
 from webloom.llm.hashing import first_seen, mix, part_of, windows, word_hashes
 from webloom.llm.rows import parts_for, texts
+from webloom.operators.sizing import bounded
 from webloom.session import shared_dir
 from webloom.sources.tables import read_table
 
 CHUNK_KEYS = 500_000
+# Sets that one task joins; larger regions are split first.
+MOST = 1_000
 CHARS_PER_PART = 16_000_000
 # Pivots of a Voronoi split; regions up to LEAF sets are compared directly.
 PIVOTS, LEAF = 8, 24
@@ -263,6 +267,91 @@ def _classes(size: int, at_least: Fraction, common: np.ndarray):
     return classes
 
 
+def _windows(size: int, at_least: Fraction):
+    """Voronoi regions of some members of a large region, given its pivots too:
+    a member is in the region of its nearest pivot and of all that are no more
+    than twice the radius farther. ``link`` is the pivot if the two are linked."""
+    def windows(rows: pa.Table) -> pa.Table:
+        nodes, is_pivot = rows["node"].to_numpy(), rows["pivot"].to_numpy(zero_copy_only=False)
+        sets = [shingles(t.as_py(), size) for t in rows["text"].cast(pa.binary())]
+        right = np.array([set_number(s) == n for s, n in zip(sets, nodes.tolist())])  # else a different text under a repeated id
+        members, pivots = np.flatnonzero(right & ~is_pivot), np.flatnonzero(right & is_pivot)
+        pivots = pivots[np.unique(nodes[pivots], return_index=True)[1]]
+        out = {c: np.empty(0, np.int64) for c in ("parent", "region", "node", "link")}
+        if len(members) and len(pivots):
+            values, sizes = np.concatenate([sets[m] for m in members]), np.array([len(sets[m]) for m in members])
+            starts, common = np.cumsum(sizes) - sizes, []
+            for pivot in (sets[p] for p in pivots):
+                at = np.minimum(np.searchsorted(pivot, values), len(pivot) - 1)
+                common.append(np.add.reduceat(pivot[at] == values, starts, dtype=np.int64))
+            common = np.array(common)
+            union = sizes + np.array([len(sets[p]) for p in pivots])[:, None] - common
+            far = 1 - common / union
+            pivot, member = np.nonzero(far <= far.min(0) + 2 * (1 - float(at_least)) + 1e-9)
+            linked = (at_least.denominator * common >= at_least.numerator * union)[pivot, member]
+            parent, chosen = rows["region"][0].as_py(), nodes[pivots][pivot]
+            out = {"parent": np.full(len(pivot), parent), "region": mix(mix(chosen.view(np.uint64)) ^ np.int64(parent).view(np.uint64)).view(np.int64),
+                   "node": nodes[members][member], "link": np.where(linked, chosen, nodes[members][member])}
+        return pa.table(out)
+    return windows
+
+
+def small_regions(members: DataFrame, texts_of, size: int, at_least: Fraction) -> tuple[DataFrame, DataFrame]:
+    """Split the regions of ``members`` (``region``, ``node``) until each has
+    about ``MOST`` sets or fewer. Returns the new members, and the links
+    (``a``, ``b``) found on the way. ``texts_of(rows)`` adds ``text`` to rows.
+
+    Regions whose members all belong to one class are left out. A region that
+    pivots don't split, as all its sets are about equally far apart, is cut into
+    blocks: those outside its largest class meet all others, block by block.
+    """
+    spark = members.sparkSession
+    done, links = [], spark.createDataFrame([], "a bigint, b bigint")
+    while True:
+        sizes = members.groupBy("region").agg(F.count(F.lit(1)).alias("n"))
+        large = bounded(sizes.where(F.col("n") > MOST).checkpoint())
+        done.append(members.join(large, "region", "left_anti"))
+        if large.isEmpty():
+            break
+        own = members.join(large, "region").withColumn("salts", F.ceil(F.col("n") / MOST).cast("int"))
+        chance = F.xxhash64("node", "region")
+        pivots = (own.where(F.pmod(chance, F.col("n")) < 8 * PIVOTS)
+                  .withColumn("rank", F.row_number().over(Window.partitionBy("region").orderBy(chance, "node"))).where(F.col("rank") <= PIVOTS)
+                  .select("region", "node", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"), F.lit(True).alias("pivot")))
+        dealt = own.select("region", "node", F.pmod(F.xxhash64("node"), F.col("salts")).cast("int").alias("salt"), F.lit(False).alias("pivot"))
+        found = (texts_of(dealt.unionByName(pivots)).groupBy("region", "salt")
+                 .applyInArrow(_windows(size, at_least), "parent bigint, region bigint, node bigint, link bigint").checkpoint())
+        links = links.unionByName(found.where("node <> link").select(F.col("node").alias("a"), F.col("link").alias("b"))).checkpoint()
+        classed = (found.join(connected_components(links), "node", "left").select("parent", "region", "node", F.coalesce("root", "node").alias("class")).checkpoint())
+        inner = classed.groupBy("parent", "region").agg(F.count(F.lit(1)).alias("n"), (F.min("class") == F.max("class")).alias("settled"))
+        # as within a task, regions that overlap too much would cost more than comparing directly
+        work = inner.groupBy("parent").agg(F.sum(F.when(~F.col("settled"), F.col("n") * F.col("n")).otherwise(0)).alias("work"))
+        split = bounded(work.join(large.withColumnRenamed("region", "parent"), "parent").where(F.col("work") <= F.col("n") * F.col("n") / 2).select("parent"))
+        done.append(_blocks(classed.join(split, "parent", "left_anti").select(F.col("parent").alias("region"), "node", "class").distinct()))
+        members = (classed.join(split, "parent", "left_semi").join(inner.where("not settled").select("region"), "region", "left_semi")
+                   .select("region", "node").checkpoint())
+    regions = done[0]
+    for more in done[1:]:
+        regions = regions.unionByName(more)
+    return regions, links
+
+
+def _blocks(members: DataFrame) -> DataFrame:
+    """Regions of about ``MOST`` sets in which every two members of different
+    classes (``class``) meet that share a region now."""
+    largest = (members.groupBy("region", "class").agg(F.count(F.lit(1)).alias("n")).groupBy("region")
+               .agg(F.max(F.struct("n", "class")).alias("top"), F.sum("n").alias("n")))
+    half = MOST / 2
+    counted = bounded(largest.select("region", F.col("top.class").alias("main"), F.ceil(F.col("n") / half).cast("int").alias("columns"),
+                                     F.ceil((F.col("n") - F.col("top.n")) / half).cast("int").alias("rows")).where("rows > 0"))
+    own = members.join(counted, "region")
+    place = lambda salt, parts: F.pmod(F.xxhash64("node", F.lit(salt)), F.col(parts)).cast("int")
+    every = lambda parts: F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+    met = own.select("region", "node", every("rows").alias("row"), place(1, "columns").alias("column"))
+    asking = own.where("class <> main").select("region", "node", place(2, "rows").alias("row"), every("columns").alias("column"))
+    return met.unionByName(asking).select(F.xxhash64("region", "row", "column").alias("region"), "node").distinct()
+
+
 def common_shingles(rows: DataFrame, size: int, count: int) -> np.ndarray:
     """Sorted hashes of shingles that many texts of a sample share. They decide
     which texts are compared, not which are linked: any choice gives the same
@@ -304,10 +393,15 @@ def near_copies(docs: DataFrame, size: int = 5, at_least: str | Fraction = "0.8"
     groups = connected_components(edges)
     # one text for each different set that shares a region with another
     key = F.coalesce("doc_id", F.lit(-2**63)).alias("key")
-    wanted = groups.join(sets.groupBy("node").agg(F.min(key).alias("key")), "node").hint("shuffle_hash")
-    classes = (rows.select(key, "text").join(wanted, "key").select("root", "node", "text")
-               .repartition("root").sortWithinPartitions("root", "node")
-               .mapInArrow(_classes(size, at_least, common), "node bigint, class bigint").distinct())
+    wanted = groups.join(sets.groupBy("node").agg(F.min(key).alias("key")), "node").checkpoint()
+
+    def texts_of(members: DataFrame) -> DataFrame:
+        return members.join(wanted.select("node", "key"), "node").join(rows.select(key, "text"), "key").drop("key")
+
+    members, links = small_regions(wanted.select(F.col("root").alias("region"), "node"), texts_of, size, at_least)
+    joined = (texts_of(members).repartition("region").sortWithinPartitions("region", "node").select(F.col("region").alias("root"), "node", "text")
+              .mapInArrow(_classes(size, at_least, common), "node bigint, class bigint"))
+    classes = connected_components(joined.toDF("a", "b").unionByName(links)).withColumnRenamed("root", "class")
     smallest = sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("least"))
     labelled = smallest.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node")).checkpoint()
     component = labelled.join(labelled.groupBy("class").agg(F.min("least").alias("component_id")), "class").select("node", "component_id")
