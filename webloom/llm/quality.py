@@ -105,21 +105,23 @@ def fit(sample: list[tuple[bytes, int]], good_share: float = 0.5, epochs: int =
 
 
 def train(docs: DataFrame, labels: DataFrame, usable: Column | bool = True, most: int = 3000, most_bytes: int = 12_000_000,
-          label_col: str = "quality") -> Network:
+          longest: int = 120_000, label_col: str = "quality") -> Network:
     """Fit a network on a bounded sample of the labelled documents.
 
     The sample has at most ``most`` / 2 documents of each class and
     ``most_bytes`` bytes of whole texts, chosen by a hash of the id. ``usable`` restricts which
     rows of ``labels`` (``doc_id`` and ``label_col``, 0 or 1) may be learned
     from. Classes weigh as much as their shares among all usable labels. Rows
-    without a label are left out.
+    without a label are left out, and so are texts of more than ``longest``
+    bytes, which are scored all the same. If the sample lacks one of the
+    classes, there is nothing to tell apart, and every text scores 0.5.
     """
     usable = F.lit(usable) if isinstance(usable, bool) else usable
     known = (labels.where(usable).select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col(label_col).cast("int").alias("label"))
              .where("label in (0, 1)"))
     chosen = [known.where(F.col("label") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most // 2) for y in (0, 1)]
     rows = (texts(docs).join(F.broadcast(chosen[0].unionAll(chosen[1])), "doc_id")
-            .withColumn("order", F.xxhash64("doc_id")).withColumn("size", F.octet_length("text")).where(F.col("size") <= most_bytes // 100))
+            .withColumn("order", F.xxhash64("doc_id")).withColumn("size", F.octet_length("text")).where(F.col("size") <= longest))
     sample, size = [], 0
     for row in rows.orderBy("order", "doc_id").limit(most).toLocalIterator():
         size += row["size"]
@@ -127,7 +129,7 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column | bool = True, most
             break
         sample.append((row["text"].encode(), row["label"]))
     if len({y for _, y in sample}) < 2:
-        raise ValueError("the labelled sample needs documents of both classes")
+        return Network(np.zeros((WIDTH, 256, FILTERS), np.float32), np.zeros(FILTERS, np.float32), np.zeros(2 * FILTERS, np.float32), 0.0)
     return fit(sample, known.agg(F.avg("label")).first()[0])
 
 
