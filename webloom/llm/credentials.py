@@ -116,9 +116,10 @@ def redacted(docs: DataFrame, ledger: str, placeholder: str = "[removed]", text_
             .select(F.when(F.col("findings").isNull(), F.col("row")).otherwise(F.col("row").withField(text_col, clean)).alias("row")).select("row.*"))
 
 
-def corpus_secrets(spark: SparkSession, tables: str) -> DataFrame:
-    """Per document of the corpus: credentials by kind, and where they lie."""
-    found = scan(read_table(spark, tables, "documents"), join_path(run_dir(spark, "secrets"), "ledger"), path_col="doc_id")
+def corpus_secrets(spark: SparkSession, tables: str, ledger: str | None = None) -> DataFrame:
+    """Per document of the corpus: credentials by kind, and where they lie. With
+    the ``ledger`` of an earlier run, only texts new since then are scanned."""
+    found = scan(read_table(spark, tables, "documents"), ledger or join_path(run_dir(spark, "secrets"), "ledger"), path_col="doc_id")
     names = F.array(*[F.lit(r.kind) for r in RULES])
     spans = F.array_join(F.transform("findings", lambda x: F.concat_ws(":", F.element_at(names, x.kind + 1), x.start, x.stop)), ",")
     kinds = F.transform("findings", lambda x: x.kind)
