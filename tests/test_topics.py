@@ -1,9 +1,11 @@
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, duck
+from webloom.operators.coherence import coherences, window_counts
 from webloom.operators.pages import derivative
 from webloom.plans import topics as plans
 from webloom.session import join_path
@@ -94,3 +96,34 @@ def test_topic_trends_of_archived_pages(spark, sf001, scratch):
         own = [r for r in rows if r["year"] == year]
         assert len({r["pages"] for r in own}) == 1 and abs(sum(r["share"] for r in own) - 1) < 1e-6
     assert spark.read.parquet(join_path(scratch, "trends/derivative")).where("language is not null").count() > 0
+
+
+def brute_coherence(docs, terms, window=110):
+    windows = [set(d[s:s + window]) for d in docs for s in range(max(len(d) - window + 1, min(len(d), 1)))]
+    p = {(x, y): sum(x in w and y in w for w in windows) / len(windows) for x in terms for y in terms}
+    v = [[math.log((p[x, y] + 1e-12) / (p[x, x] * p[y, y])) / -math.log(p[x, y] + 1e-12) for y in terms] for x in terms]
+    whole = [sum(column) for column in zip(*v)]
+    return sum(sum(a * b for a, b in zip(row, whole)) / math.hypot(*row) / math.hypot(*whole) for row in v) / len(terms)
+
+
+def test_window_counts_across_blocks(spark):
+    rng = random.Random(3)
+    docs = [rng.choices("abcdefgh", [1, 1, 2, 3, 9, 50, 50, 90], k=n) for n in (0, 1, 9, 10, 11, 64, 500)]
+    df = spark.createDataFrame([(d,) for d in [*docs, None]], "tokens array<string>").repartition(3)
+    total, both = window_counts(df, list("abcdx"), window=10, block=7)
+    windows = [set(d[s:s + 10]) for d in docs for s in range(max(len(d) - 9, min(len(d), 1)))]
+    assert total == len(windows)
+    assert both.tolist() == [[sum(x in w and y in w for w in windows) for y in "abcdx"] for x in "abcdx"]
+    assert coherences(df, [["a", "x"], []]) == [None, None]
+
+
+def test_topic_count_choice(spark, sf001):
+    rows = plans.topic_count_choice(spark, sf001).collect()
+    assert sorted((r["k"], r["topic"]) for r in rows) == [(k, t) for k in (2, 5, 10, 15, 20, 25) for t in range(k)]
+    docs = [r["tokens"] for r in plans.topic_texts(spark, sf001).collect()]
+    for k in (2, 5, 10, 15, 20, 25):
+        own = [r for r in rows if r["k"] == k]
+        assert all(len(set(r["terms"])) == 15 for r in own)
+        assert all(abs(r["model_coherence"] - sum(o["coherence"] for o in own) / k) < 1e-9 for r in own)
+        assert abs(own[0]["coherence"] - brute_coherence(docs, own[0]["terms"])) < 1e-6
+    assert plans.compare_topic_counts(spark.createDataFrame([([],)], "tokens array<string>")).count() == 0

@@ -14,6 +14,8 @@ a fixed seed and the document concentration estimated from the data.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.clustering import LDA, LocalLDAModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 
 from webloom.functions.dates import parse_crawl_date
 from webloom.functions.text import plain_tokens
+from webloom.operators.coherence import coherences
 from webloom.operators.pages import derivative
 from webloom.operators.sizing import bounded, spread
 from webloom.operators.text import TOPIC_POS, clean_terms, drop_terms
@@ -34,6 +37,7 @@ DOC_KEYS = ("url", "crawl_date")
 # the corpus ten times, whatever its size.
 SUBSAMPLING_RATE = 0.2
 LDA_STEPS = 50
+TOPIC_COUNTS = (2, 5, 10, 15, 20, 25)
 
 
 def english_rows(page_text: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -135,19 +139,22 @@ def _featured(docs: DataFrame, vocab: DataFrame) -> DataFrame:
     return CountVectorizerModel.from_vocabulary(words or ["_"], inputCol="tokens", outputCol="features").transform(docs)
 
 
+def _lda(featured: DataFrame, k: int, seed: int):
+    if not 2 <= k <= 25:
+        raise ValueError("k must lie between 2 and 25")
+    return LDA(k=k, seed=seed, optimizer="online", optimizeDocConcentration=True,
+               subsamplingRate=SUBSAMPLING_RATE, maxIter=LDA_STEPS).fit(featured)
+
+
 def fit_documents(docs: DataFrame, k: int = 5, seed: int = 100, save_to: str | None = None):
     """Fit LDA on documents with ``tokens``; returns (model, documents with
     features, vocabulary). With ``save_to`` the model, its documents, their bag
     of words and the vocabulary are stored in that folder, for ``load_topics``."""
-    if not 2 <= k <= 25:
-        raise ValueError("k must lie between 2 and 25")
     shared_dir(docs.sparkSession)
     docs = docs.checkpoint()
     vocab = vocabulary(_token_counts(docs)).checkpoint()
     featured = _featured(docs, vocab)
-    lda = LDA(k=k, seed=seed, optimizer="online", optimizeDocConcentration=True,
-              subsamplingRate=SUBSAMPLING_RATE, maxIter=LDA_STEPS)
-    model = lda.fit(featured)
+    model = _lda(featured, k, seed)
     if save_to:
         docs.write.parquet(join_path(save_to, "texts"))
         (_token_counts(docs).join(bounded(vocab.select("token", "token_id")), "token").drop("token")
@@ -232,6 +239,37 @@ def archive_topic_trends(spark: SparkSession, tables: str, k: int = 5, output: s
     return topic_shares(model, featured).groupBy("year", "topic").agg(F.count(F.lit(1)).alias("pages"), F.avg("share").alias("share"))
 
 
+def compare_topic_counts(docs: DataFrame, counts=TOPIC_COUNTS, terms: int = 15, seed: int = 100) -> DataFrame:
+    """One model for each number of topics in ``counts``, and how well its topics
+    hold together: k, topic, its ``terms`` most probable tokens, their coherence,
+    and model_coherence, the mean over the model's topics.
+
+    ``docs`` have their ``tokens`` in text order. They are prepared once for all
+    models, which are fitted as concurrent Spark jobs. No rows if there are no tokens.
+    """
+    spark = docs.sparkSession
+    shared_dir(spark)
+    docs = docs.select("tokens").checkpoint()
+    vocab = vocabulary(_token_counts(docs.withColumn("doc", F.monotonically_increasing_id()))).checkpoint()
+    words = [r["token"] for r in vocab.orderBy("token_id").collect()]
+    featured = _featured(docs, vocab).checkpoint()
+
+    def fit(k: int) -> list[tuple[int, int, list[str]]]:
+        described = _lda(featured, k, seed).describeTopics(terms).collect()
+        return [(k, r["topic"], [words[i] for i in r["termIndices"]]) for r in described]
+
+    with ThreadPoolExecutor(max_workers=max(1, len(counts))) as pool:
+        topics = [topic for model in pool.map(fit, counts) for topic in model] if words else []
+    rows = [(*topic, value) for topic, value in zip(topics, coherences(docs, [t[2] for t in topics]))] if topics else []
+    scored = spark.createDataFrame(rows, "k int, topic int, terms array<string>, coherence double")
+    return scored.withColumn("model_coherence", F.avg("coherence").over(Window.partitionBy("k")))
+
+
+def topic_count_choice(spark: SparkSession, tables: str) -> DataFrame:
+    """``compare_topic_counts`` over the English rows of the derivative, with 2 to 25 topics."""
+    return compare_topic_counts(topic_texts(spark, tables))
+
+
 def topic_mixtures(model, featured: DataFrame) -> DataFrame:
     """Documents with ``d``, their topic mixture as an array. Spark returns an
     all-zero vector for a document without known tokens; its inferred mixture is
