@@ -11,7 +11,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from webloom.llm import bpe, chat, packing
+from webloom.llm import bpe, chat, neighbours, packing, topk
 from webloom.llm.neighbours import nearest
 from webloom.llm.topk import top_k
 from webloom.llm.urls import filter_urls
@@ -92,7 +92,9 @@ def vectors():
 
 
 @pytest.mark.parametrize("search, zero", [(top_k, True), (nearest, False)])
-def test_searches_match_brute_force(spark, search, zero):
+def test_searches_match_brute_force(spark, search, zero, monkeypatch):
+    monkeypatch.setattr(topk, "PART", 60)  # several index parts and pieces of a leaf
+    monkeypatch.setattr(neighbours, "PIECE", 60)
     df = spark.createDataFrame(vectors(), "vec_id bigint, embedding array<double>")
     sound = [(i, np.array(v)) for i, v in vectors() if i < 900 or zero and i == 904]
     got, hits, total = {}, 0, 0

@@ -18,13 +18,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from webloom.llm.topk import matrix, usable
+from webloom.llm.topk import beside, matrix, usable
 from webloom.sources.tables import read_table
 
 SAMPLE, BRANCHES, LEAF_SAMPLE = 20_000, 8, 160
 CALIBRATION_QUERIES = 200
-# Vectors of a leaf that one task compares, and queries that it compares them with.
-PIECE, QUERY_BLOCK = 20_000, 5_000
+# Vectors of a leaf that a task holds at once.
+PIECE = 20_000
 
 
 def k_means(points: np.ndarray, k: int, rng: np.random.Generator, steps: int = 8) -> tuple[np.ndarray, np.ndarray]:
@@ -178,22 +178,18 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = 0
             rows = batch.select(["vec_id", "v"]).take(pa.array(at, pa.int32()))
             yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(leaves, pa.int32())], names=["vec_id", "v", "leaf"])
 
-    # a large leaf is dealt over several pieces, and each meets all blocks of its queries
-    pieces = F.element_at(F.lit((sizes // PIECE + 1).tolist()), F.col("leaf") + 1).cast("int")
-    queries = rows.where(is_query)
-    blocks = queries.count() // QUERY_BLOCK + 1
-    asked = (queries.mapInArrow(ask, "vec_id bigint, v array<double>, leaf int")
-             .withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
-             .withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")))
-    index = (filed.withColumn("piece", F.pmod(F.xxhash64("vec_id"), pieces).cast("int"))
-             .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
-
-    def compare(part: pa.Table, queries: pa.Table) -> pa.Table:
-        return _best(part["vec_id"].to_numpy(), matrix(part["v"]).reshape(len(part), -1), queries["vec_id"].to_numpy(), matrix(queries["v"]), k) \
-            if len(part) and len(queries) else pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
-
-    key = ["leaf", "piece", "block"]
-    found = index.groupBy(*key).cogroup(asked.groupBy(*key)).applyInArrow(compare, "query_id bigint, vec_id bigint, score double")
+    # a large leaf is dealt over several pieces, and its queries go to each
+    before = np.append(0, np.cumsum(sizes // PIECE + 1)).tolist()
+    first, last = (F.element_at(F.lit(before), F.col("leaf") + n) for n in (1, 2))
+    asked = (rows.where(is_query).mapInArrow(ask, "vec_id bigint, v array<double>, leaf int")
+             .select("vec_id", "v", F.explode(F.sequence(first, last - 1)).alias("part")))
+    index = filed.select("vec_id", "v", (first + F.pmod(F.xxhash64("vec_id"), last - first)).cast("int").alias("part"))
+
+    def opened(part: pa.Table):
+        ids, v = part["vec_id"].to_numpy(), matrix(part["v"])
+        return lambda queries: _best(ids, v, queries["vec_id"].to_numpy(), matrix(queries["v"]), k)
+
+    found = beside(index, asked, opened, "query_id bigint, vec_id bigint, score double")
     return _ranked(found, k).select("query_id", "rank", "vec_id", "score")
 
 
