@@ -44,12 +44,6 @@ def to_14_digits(ts) -> Column:
     return F.date_format(ts, "yyyyMMddHHmmss")
 
 
-def format_day(c) -> Column:
-    """Date or timestamp -> ``yyyy-MM-dd`` label."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.date_format(c, "yyyy-MM-dd")
-
-
 # --- time buckets -----------------------------------------------------------
 # A bucket is an integer period index (so spines step exactly) plus a label.
 # Month index: year*12 + month - 1; quarter: year*4 + quarter - 1; year: year;

@@ -49,8 +49,9 @@ def webpages(captures: DataFrame) -> DataFrame:
 
 def unparsed_page_dates(captures: DataFrame) -> DataFrame:
     """Pages whose crawl_date text does not parse: capture_id, file_id,
-    crawl_date as stored, reason 'bad_date' (for the quarantine table)."""
-    return (html_pages(captures).where(parse_crawl_date("crawl_date").isNull())
+    crawl_date as stored, reason 'bad_date' (for the quarantine table). Only
+    these are compared for repeats, and their content isn't read."""
+    return (html_pages(captures.where(parse_crawl_date("crawl_date").isNull()))
             .select("capture_id", "file_id", "crawl_date", F.lit("bad_date").alias("reason")))
 
 
