@@ -53,6 +53,19 @@ def test_pieces_hold_the_tokenizers_ids_and_fill_sequences(spark):
         assert [at for at, _ in sorted(places)] == [0, *ends[:-1]] and ends[-1] <= 64
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_words_get_the_ids_of_the_whole_text(name):
+    with open(folder(name), encoding="utf-8") as f:
+        encoder = packing.WordTokenizer(f.read())
+    assert encoder.by_words == (name == "word_bpe_49k.json")
+    rng, plain = random.Random(6), [chr(c) for c in (*range(33, 127), *range(161, 256))]
+    some = [*plain, "'s", "'LL", "Ab", "12", "\u212a", "\u1e9e", "\u0130", "e\u0301", "<|", "|>"]
+    words = [*plain, *(f"a{c}B" for c in plain), *("".join(rng.choices(some, k=rng.randrange(1, 9))) for _ in range(5000))]
+    for at in range(0, len(words), 50):
+        text = " ".join(words[at:at + 50])
+        assert encoder.encode(text) == np.array(encoder.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
 def test_repeated_pieces_keep_their_own_ids(spark):
     rows = [(1, 0, 0, 2, [5, 6]), (1, 0, 0, 2, [7, 8]), (None, 0, 0, 1, [9])]
     packed = packing.pack(spark.createDataFrame(rows, packing.PIECES), 4).collect()

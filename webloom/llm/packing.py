@@ -10,8 +10,10 @@ and stay behind while keys and lengths are packed; they join their places last.
 
 from __future__ import annotations
 
+import json
 import math
 import os
+import re
 import struct
 import zlib
 
@@ -40,23 +42,34 @@ class WordTokenizer:
     For a tokenizer that drops white space and never merges across it, a text's
     ids are those of its words in order. Words of plain Latin characters split
     further into runs of letters, single digits and runs of symbols, which the
-    tokenizer's own model encodes; all other words take its full path.
+    tokenizer's own model encodes; all other words take its full path. So do
+    whole texts where the tokenizer normalizes or splits in any other way.
     """
 
+    NORMALIZED = {"type": "Sequence", "normalizers": [
+        {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]}
+    SPLIT = {"type": "Sequence", "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}, "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]}
+
     BYTES_TO_CHARS = dict(zip(
         [*range(33, 127), *range(161, 173), *range(174, 256), *range(33), *range(127, 161), 173],
         map(chr, [*range(33, 127), *range(161, 173), *range(174, 256), *range(256, 324)])))
     MOST = 600_000
 
     def __init__(self, definition: str):
-        import regex
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_str(definition)
         self.model = self.tokenizer.model
-        self.runs = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+").findall
-        self.plain = regex.compile(r"[!-~\xa1-\xff]+").fullmatch
+        steps = json.loads(definition)
+        self.by_words = steps["normalizer"] == self.NORMALIZED and steps["pre_tokenizer"] == self.SPLIT
+        # letters and digits among the lower-cased plain characters
+        letters, digits = r"a-z\xaa\xb5\xba\xdf-\xf6\xf8-\xff", r"0-9\xb2\xb3\xb9\xbc-\xbe"
+        self.runs = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{letters}]+|[{digits}]|[^{letters}{digits}]+").findall
+        self.plain = re.compile(r"[!-~\xa1-\xff]+").fullmatch
+        self.id_bytes = [struct.pack("<I", i) for i in range(self.tokenizer.get_vocab_size())]
         self.words: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
 
@@ -64,17 +77,20 @@ class WordTokenizer:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def piece(self, text: str) -> bytes:
-        ids = [t.id for t in self.model.tokenize("".join(map(self.BYTES_TO_CHARS.__getitem__, text.encode())))]
-        self.pieces[text] = out = struct.pack(f"<{len(ids)}I", *ids)
+        chars = text if text.isascii() else "".join(map(self.BYTES_TO_CHARS.__getitem__, text.encode()))
+        self.pieces[text] = out = b"".join([self.id_bytes[t.id] for t in self.model.tokenize(chars)])
         return out
 
     def word(self, text: str) -> bytes:
+        low = text.lower()
+        if low.isalpha() and text.isascii():
+            return self.pieces.get(low) or self.piece(low)
         if self.plain(text) and "<|" not in text:
-            return b"".join([self.pieces.get(p) or self.piece(p) for p in self.runs(text.lower())])
+            return b"".join([self.pieces.get(p) or self.piece(p) for p in self.runs(low)])
         return self.full(text)
 
     def encode(self, text: str) -> bytes:
-        if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # white space to Python, not to the tokenizer
+        if not self.by_words or any(c in text for c in "\x1c\x1d\x1e\x1f"):  # white space to Python, not to the tokenizer
             return self.full(text)
         words = text.split()
         if len(self.words) > self.MOST:
