@@ -122,3 +122,13 @@ def test_stream_derivative_keeps_main_text(spark, sf001, scratch):
     got = streams.run_derivative_stream(spark, src, os.path.join(scratch, "out"), mode=2)
     want = derivative(read_table(spark, sf001, "captures"), mode=2)
     assert rows_of_spark(got.drop("capture_id")) == rows_of_spark(want)
+
+
+def test_a_batch_of_the_derivative_leaves_earlier_output_unread(spark, sf001, scratch):
+    files, caps = read_table(spark, sf001, "archive_files"), read_table(spark, sf001, "captures")
+    out = os.path.join(scratch, "resume")
+    resume.run_resumable_derivative(spark, files, caps, out, batch_bytes=1 << 30, max_batches=1)
+    # A folder that doesn't fit the partitions makes every reading of the whole output fail.
+    caps.limit(1).write.parquet(os.path.join(out, "data", "other=1"))
+    assert resume.run_resumable_derivative(spark, files, caps, out, batch_bytes=1 << 30, max_batches=1) == 1
+    assert resume.file_summary(spark, files, out).agg(F.sum("pages")).first()[0] > 0

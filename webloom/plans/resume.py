@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +29,6 @@ PROGRESS_SCHEMA = "file_id bigint, base_name string, pages bigint, completed_at
 
 
 FILES_PER_ARCHIVE = 4
-# Declared, because batches without pages leave no file to read a schema from.
-PAGE_IDS = "file_id bigint, capture_id bigint, base_name string"
 
 
 def _progress(spark: SparkSession, output: str) -> DataFrame:
@@ -85,32 +84,30 @@ def run_resumable_derivative(spark: SparkSession, archive_files: DataFrame, capt
         if max_batches is not None and done >= max_batches:
             break
         ids = [f for f, _ in members]
-        names = sorted({n for _, n in members})
         # A batch's member list is bounded by the batch size: broadcast it.
         member_df = F.broadcast(spark.createDataFrame(members, "file_id bigint, base_name string"))
         pages = derivative(captures.where(F.col("file_id").isin(ids)), mode=mode, with_ids=True)
         # A few files for each archive, however many tasks the batch has.
         piece = F.pmod(F.xxhash64("capture_id"), F.lit(FILES_PER_ARCHIVE))
-        (pages.join(member_df, "file_id").repartition("file_id", piece).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # Kept until they are counted: reading them back would list the files of all batches so far.
+        pages = pages.join(member_df, "file_id").repartition("file_id", piece).persist(StorageLevel.DISK_ONLY)
+        (pages.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("base_name", "file_id").parquet(join_path(output, "data")))
-        written = (spark.read.schema(PAGE_IDS).parquet(join_path(output, "data")).where(F.col("base_name").isin(names))
-                   .groupBy("file_id").agg(F.countDistinct("capture_id").alias("pages")))
+        written = pages.groupBy("file_id").agg(F.countDistinct("capture_id").alias("pages"))
         record = (member_df.join(written, "file_id", "left")
                   .select("file_id", "base_name", F.coalesce("pages", F.lit(0)).cast("long").alias("pages"),
                           F.lit(datetime.now(timezone.utc)).cast("timestamp").alias("completed_at")))
         record.write.mode("append").parquet(join_path(output, "_progress"))
+        pages.unpersist()
         done += 1
     return done
 
 
 def file_summary(spark: SparkSession, archive_files: DataFrame, output: str) -> DataFrame:
-    """Per archive file: file_id, base_name, pages in the written derivative."""
+    """Per archive file: file_id, base_name, pages in the written derivative,
+    as counted when the file was completed."""
     files = archive_inventory(archive_files).select("file_id", base_name("path").alias("base_name"))
-    data = join_path(output, "data")
-    if fs.exists(spark, data):
-        counts = spark.read.schema(PAGE_IDS).parquet(data).groupBy("file_id").agg(F.countDistinct("capture_id").alias("pages"))
-    else:
-        counts = spark.createDataFrame([], "file_id bigint, pages bigint")
+    counts = _progress(spark, output).groupBy("file_id").agg(F.max("pages").alias("pages"))
     return files.join(counts, "file_id", "left").select(
         "file_id", "base_name", F.coalesce("pages", F.lit(0)).cast("long").alias("pages"))
 
