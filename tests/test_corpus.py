@@ -1,6 +1,10 @@
+import tracemalloc
+
+import pyarrow as pa
 import pytest
 
 from tests.oracle import assert_same, duck
+from webloom.functions.text import strip_accents
 from webloom.plans import corpus as plans
 
 SQL_JOBS = ["normalize_text", "impurity_scores", "clean_text", "most_impure_documents", "corpus_tokens",
@@ -14,3 +18,13 @@ def test_job_matches_duckdb_sql(spark, name, which, request):
     tables = request.getfixturevalue(which)
     df = getattr(plans, name)(spark, tables)
     assert_same(df, duck(tables), getattr(plans, f"{name}_SQL"))
+
+
+def test_accents_are_removed_a_few_texts_at_a_time():
+    texts = pa.array(["é一" * 5_000, None, ""] * 400)
+    tracemalloc.start()
+    folded = strip_accents.func(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert folded.to_pylist() == ["e一" * 5_000, None, ""] * 400
+    assert peak < 4_000_000  # all texts as Python strings take 8 MB, and so do the results

@@ -1,15 +1,15 @@
 """Text normalisation, impurity, cleaning and tokenisation.
 
 Everything is a native Spark expression except Unicode normal forms (NFC,
-NFKD), which Spark SQL does not provide; those run in one Arrow-batched pandas
-UDF per pass.
+NFKD), which Spark SQL does not provide; those run in one Arrow UDF per pass.
 """
 
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Callable
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -28,6 +28,8 @@ IMPURE_CLASS = r"[\^~&#<>{}\[\]\\]"
 # Cleaning patterns, applied in this order after line feeds become blanks.
 IBID_REFERENCE = r"(?d)(\[|\()ibid\..*?(\]|\))"
 BRACKETED_DIGITS = r"(?d)\[.*?\p{Nd}+.*?\]"
+# Texts that a task holds as Python strings at a time.
+TEXTS_AT_ONCE = 64
 # A token: a maximal run of Unicode letters or '_'.
 TOKEN_PATTERN = r"([\p{L}_]+)"
 
@@ -49,16 +51,24 @@ def _strip_accents(value: str) -> str:
     return "".join(ch for ch in decomposed if not unicodedata.combining(ch))
 
 
-@F.pandas_udf(StringType())
-def unicode_fold(texts: pd.Series) -> pd.Series:
+def _each(texts: pa.Array, fold: Callable[[str], str]) -> pa.Array:
+    """``fold`` of every text. Few of them are Python strings at a time, which
+    can take several times the memory of the Arrow array."""
+    pieces = (texts.slice(at, TEXTS_AT_ONCE).to_pylist() for at in range(0, len(texts), TEXTS_AT_ONCE))
+    return pa.concat_arrays([pa.array([], pa.string())] + [pa.array([None if v is None else v if v.isascii() else fold(v) for v in piece], pa.string())
+                                                           for piece in pieces])
+
+
+@F.arrow_udf(StringType())
+def unicode_fold(texts: pa.Array) -> pa.Array:
     """NFC, then NFKD with combining marks removed ('é' -> 'e')."""
-    return texts.map(lambda v: _nfc_then_strip_accents(v) if isinstance(v, str) else None)
+    return _each(texts, _nfc_then_strip_accents)
 
 
-@F.pandas_udf(StringType())
-def strip_accents(texts: pd.Series) -> pd.Series:
+@F.arrow_udf(StringType())
+def strip_accents(texts: pa.Array) -> pa.Array:
     """NFKD with combining marks removed."""
-    return texts.map(lambda v: _strip_accents(v) if isinstance(v, str) else None)
+    return _each(texts, _strip_accents)
 
 
 # --- normalisation steps -----------------------------------------------------
