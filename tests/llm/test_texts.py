@@ -2,6 +2,7 @@
 
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from webloom.llm import repeats, similarity
 from webloom.llm.credentials import RULES, redacted, scan
 from webloom.llm.repeats import without_repeats
 from webloom.llm.similarity import near_copies
+from webloom.session import shared_dir
 
 SCHEMA = "doc_id bigint, text string, part int, n string"
 
@@ -138,3 +140,14 @@ def test_classifier_tells_held_out_texts_apart():
     network = fit([(text(i % 2), i % 2) for i in range(300)])
     assert all((network.score(text(i % 2)) >= 0.5) == bool(i % 2) for i in range(200))
     assert 0 <= network.score(b"") <= 1
+
+
+def test_near_copies_store_only_texts_that_others_may_resemble(spark):
+    folder = Path(shared_dir(spark), "webloom", "near-copies")
+    before = set(folder.glob("*"))
+    rows = [(i, " ".join(f"w{i}x{j}" for j in range(50))) for i in range(40)]
+    rows.append((40, rows[0][1] + " more"))
+    found = near_copies(spark.createDataFrame(rows, "doc_id bigint, text string"), 5, "0.8")
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == {i: i % 40 for i in range(41)}
+    stored, = set(folder.glob("*")) - before
+    assert sorted(r["key"] for r in spark.read.parquet(str(stored / "texts")).collect()) == [0, 40]

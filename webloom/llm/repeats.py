@@ -32,7 +32,7 @@ from webloom.sources.tables import read_table
 CHUNK_WORDS = 400_000
 # Positions are kept as 16-bit offsets into pages of this many words.
 PAGE = 60_000
-CHARS_PER_PART = 24_000_000
+CHARS_PER_PART = 8_000_000
 
 KEYS = "part int, known boolean, doc array<bigint>, page array<int>, n array<int>, at array<smallint>, h array<bigint>"
 SHORT_KEYS = KEYS.replace("h array<bigint>", "h array<int>")

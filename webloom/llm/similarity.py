@@ -34,7 +34,7 @@ from webloom.llm.components import connected_components
 from webloom.llm.hashing import first_seen, mix, part_of, windows, word_hashes
 from webloom.llm.rows import parts_for, texts
 from webloom.operators.sizing import bounded
-from webloom.session import shared_dir
+from webloom.session import join_path, run_dir, shared_dir
 from webloom.sources.tables import read_table
 
 CHUNK_KEYS = 500_000
@@ -395,8 +395,13 @@ def near_copies(docs: DataFrame, size: int = 5, at_least: str | Fraction = "0.8"
     key = F.coalesce("doc_id", F.lit(-2**63)).alias("key")
     wanted = groups.join(sets.groupBy("node").agg(F.min(key).alias("key")), "node").checkpoint()
 
+    # Every split of a region reads these texts again, so they are stored apart from all others.
+    stored = join_path(run_dir(docs.sparkSession, "near-copies"), "texts")
+    rows.select(key, "text").join(bounded(wanted.select("key").distinct()), "key", "left_semi").write.parquet(stored)
+    grouped = docs.sparkSession.read.parquet(stored)
+
     def texts_of(members: DataFrame) -> DataFrame:
-        return members.join(wanted.select("node", "key"), "node").join(rows.select(key, "text"), "key").drop("key")
+        return members.join(wanted.select("node", "key"), "node").join(grouped, "key").drop("key")
 
     members, links = small_regions(wanted.select(F.col("root").alias("region"), "node"), texts_of, size, at_least)
     joined = (texts_of(members).repartition("region").sortWithinPartitions("region", "node").select(F.col("region").alias("root"), "node", "text")
