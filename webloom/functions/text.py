@@ -6,6 +6,7 @@ NFKD), which Spark SQL does not provide; those run in one Arrow UDF per pass.
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from collections.abc import Callable
 
@@ -30,6 +31,7 @@ IBID_REFERENCE = r"(?d)(\[|\()ibid\..*?(\]|\))"
 BRACKETED_DIGITS = r"(?d)\[.*?\p{Nd}+.*?\]"
 # Texts that a task holds as Python strings at a time.
 TEXTS_AT_ONCE = 64
+BEYOND_ASCII = re.compile(r"[^\x00-\x7F]+")
 # A token: a maximal run of Unicode letters or '_'.
 TOKEN_PATTERN = r"([\p{L}_]+)"
 
@@ -53,9 +55,12 @@ def _strip_accents(value: str) -> str:
 
 def _each(texts: pa.Array, fold: Callable[[str], str]) -> pa.Array:
     """``fold`` of every text. Few of them are Python strings at a time, which
-    can take several times the memory of the Arrow array."""
+    can take several times the memory of the Arrow array. ASCII characters stay
+    as they are, so only the runs between them are folded."""
+    # Arrow would keep what earlier batches took.
+    pa.default_memory_pool().release_unused()
     pieces = (texts.slice(at, TEXTS_AT_ONCE).to_pylist() for at in range(0, len(texts), TEXTS_AT_ONCE))
-    return pa.concat_arrays([pa.array([], pa.string())] + [pa.array([None if v is None else v if v.isascii() else fold(v) for v in piece], pa.string())
+    return pa.concat_arrays([pa.array([], pa.string())] + [pa.array([None if v is None else v if v.isascii() else BEYOND_ASCII.sub(lambda run: fold(run[0]), v) for v in piece], pa.string())
                                                            for piece in pieces])
 
 
