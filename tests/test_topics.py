@@ -1,12 +1,15 @@
 import math
 import random
 
+import numpy as np
 import pytest
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, duck
 from webloom.operators.coherence import coherences, window_counts
 from webloom.operators.pages import derivative
+from webloom.operators.topicmodels import digamma, fit_together, infer, trigamma
 from webloom.plans import topics as plans
 from webloom.session import join_path
 from webloom.sinks.derivative import write_derivative
@@ -127,3 +130,48 @@ def test_topic_count_choice(spark, sf001):
         assert all(abs(r["model_coherence"] - sum(o["coherence"] for o in own) / k) < 1e-9 for r in own)
         assert abs(own[0]["coherence"] - brute_coherence(docs, own[0]["terms"])) < 1e-6
     assert plans.compare_topic_counts(spark.createDataFrame([([],)], "tokens array<string>")).count() == 0
+
+
+def test_digamma_and_trigamma():
+    x = np.array([0.01, 0.5, 1, 7, 300])
+    assert np.allclose(digamma(x + 1) - digamma(x), 1 / x) and np.allclose(trigamma(x) - trigamma(x + 1), 1 / x**2)
+    assert abs(digamma(x)[2] + 0.5772156649) < 1e-8 and abs(trigamma(x)[2] - math.pi**2 / 6) < 1e-8
+
+
+def test_topics_of_many_documents_settle_as_each_alone():
+    rng = np.random.default_rng(5)
+    known, times, prior = rng.random((40, 12, 4)) ** 8, rng.integers(0, 9, (40, 12)).astype(float), np.full(4, 0.25)
+    start = rng.gamma(100, 0.01, (40, 4))
+    together = infer(known, times, prior, start)
+    assert np.allclose(together.sum(1), times.sum(1) + 1)
+    for i in range(40):
+        now, change = start[i], 1
+        while change > 1e-6:
+            theta = np.exp(digamma(now))
+            new = prior + theta * ((times[i] / (known[i] @ theta)) @ known[i])
+            now, change = new, np.abs(new - now).mean()
+        assert np.abs(together[i] - now).max() < 0.2
+
+
+def test_models_fitted_together_find_the_topics_in_one_pass_each_step(spark):
+    rng = random.Random(7)
+    kinds = ["abcdef", "ghijkl", "mnopqr"]
+    docs = spark.createDataFrame([(rng.choices(kinds[i % 3], k=40),) for i in range(300)] + [([],)], "tokens array<string>")
+    plans.shared_dir(spark)
+    model = CountVectorizer(inputCol="tokens", outputCol="features").fit(docs)
+    jobs = []
+    for counts in ([3], [3, 2, 5]):
+        group = f"fit {counts}"
+        spark.sparkContext.setJobGroup(group, group)
+        fitted = fit_together(model.transform(docs), 18, counts, steps=20, rate=0.3, seed=1)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+        assert [m.shape for m in fitted] == [(k, 18) for k in counts]
+        best = {"".join(sorted(model.vocabulary[i] for i in np.argsort(-topic)[:6])) for topic in fitted[0]}
+        assert best == set(kinds)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[0] == jobs[1] > 0
+
+
+def test_comparing_topic_counts_of_a_single_document(spark):
+    rows = plans.compare_topic_counts(spark.createDataFrame([(["a", "b", "a"],)], "tokens array<string>"), counts=(2, 3)).collect()
+    assert sorted((r["k"], r["topic"], sorted(r["terms"])) for r in rows) == [(k, t, ["a", "b"]) for k in (2, 3) for t in range(k)]

@@ -10,12 +10,13 @@ lexicon, which is why ranking it with one ordered window and handing it to
 
 The model is Spark ML's online LDA (Hoffman, Blei and Bach 2010) with k topics,
 a fixed seed and the document concentration estimated from the data.
+Models that are compared with each other are fitted together, by the same method
+(``operators.topicmodels``).
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
+import numpy as np
 from pyspark.ml.clustering import LDA, LocalLDAModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
@@ -28,6 +29,7 @@ from webloom.operators.coherence import coherences
 from webloom.operators.pages import derivative
 from webloom.operators.sizing import bounded, spread
 from webloom.operators.text import TOPIC_POS, clean_terms, drop_terms
+from webloom.operators.topicmodels import fit_together
 from webloom.plans.sqlparts import PLAIN_TOKENS_SQL, STOP_SQL
 from webloom.session import ensure_utc, join_path, run_dir, shared_dir
 from webloom.sources.tables import read_table
@@ -139,9 +141,13 @@ def _featured(docs: DataFrame, vocab: DataFrame) -> DataFrame:
     return CountVectorizerModel.from_vocabulary(words or ["_"], inputCol="tokens", outputCol="features").transform(docs)
 
 
-def _lda(featured: DataFrame, k: int, seed: int):
+def _check_count(k: int) -> None:
     if not 2 <= k <= 25:
         raise ValueError("k must lie between 2 and 25")
+
+
+def _lda(featured: DataFrame, k: int, seed: int):
+    _check_count(k)
     return LDA(k=k, seed=seed, optimizer="online", optimizeDocConcentration=True,
                subsamplingRate=SUBSAMPLING_RATE, maxIter=LDA_STEPS).fit(featured)
 
@@ -245,21 +251,18 @@ def compare_topic_counts(docs: DataFrame, counts=TOPIC_COUNTS, terms: int = 15,
     and model_coherence, the mean over the model's topics.
 
     ``docs`` have their ``tokens`` in text order. They are prepared once for all
-    models, which are fitted as concurrent Spark jobs. No rows if there are no tokens.
+    models, which are fitted together. No rows if there are no tokens.
     """
+    for k in counts:
+        _check_count(k)
     spark = docs.sparkSession
     shared_dir(spark)
     docs = docs.select("tokens").checkpoint()
     vocab = vocabulary(_token_counts(docs.withColumn("doc", F.monotonically_increasing_id()))).checkpoint()
     words = [r["token"] for r in vocab.orderBy("token_id").collect()]
-    featured = _featured(docs, vocab).checkpoint()
-
-    def fit(k: int) -> list[tuple[int, int, list[str]]]:
-        described = _lda(featured, k, seed).describeTopics(terms).collect()
-        return [(k, r["topic"], [words[i] for i in r["termIndices"]]) for r in described]
-
-    with ThreadPoolExecutor(max_workers=max(1, len(counts))) as pool:
-        topics = [topic for model in pool.map(fit, counts) for topic in model] if words else []
+    models = fit_together(_featured(docs, vocab), len(words), counts, LDA_STEPS, SUBSAMPLING_RATE, seed) if words and counts else []
+    topics = [(k, topic, [words[i] for i in np.argsort(-weights, kind="stable")[:terms]])
+              for k, model in zip(counts, models) for topic, weights in enumerate(model)]
     rows = [(*topic, value) for topic, value in zip(topics, coherences(docs, [t[2] for t in topics]))] if topics else []
     scored = spark.createDataFrame(rows, "k int, topic int, terms array<string>, coherence double")
     return scored.withColumn("model_coherence", F.avg("coherence").over(Window.partitionBy("k")))
